@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.functions.columns import entity_id, iso_instant, trunc_toward_zero
+from fleetstream.session import cut_lineage
 from fleetstream.functions.names import RETURNING_STATES
-from fleetstream.operators.sequence import (CHUNK, chunk_of, partition_by_chunk, with_next,
+from fleetstream.operators.sequence import (CHUNK, chunk_of, partition_by_chunk, with_neighbors,
                                             with_previous, with_running)
 
 #: Default time chunk for per-key scans. One hour keeps the busiest key's
@@ -49,7 +50,8 @@ def _prepare(readings: DataFrame, key: str, chunk_seconds: int) -> DataFrame:
     df = (readings.withColumn("_ts", F.unix_micros("ts"))
           .withColumn("_ms", F.unix_millis("ts"))
           .withColumn(CHUNK, chunk_of(F.col("_ms"), chunk_seconds)))
-    return partition_by_chunk(df, [key]).dropDuplicates([key, CHUNK, "seq"])
+    staged = partition_by_chunk(df, [key]).dropDuplicates([key, CHUNK, "seq"])
+    return cut_lineage(staged, "staged-readings")
 
 
 def expiry_steps(heartbeats: DataFrame) -> DataFrame:
@@ -66,8 +68,9 @@ def expiry_steps(heartbeats: DataFrame) -> DataFrame:
     order = ["hb_ms", "seq"]
     hb = with_running(hb, [], order, [("_runmax", "max", F.col("_cut"), True)])
     hb = with_previous(hb, [], order, ["_runmax"], "_prev")
-    return (hb.filter(F.col("_prev").isNull() | (F.col("_runmax") > F.col("_prev._runmax")))
-            .select(F.col("_prev._runmax").alias("lo"), F.col("_runmax").alias("hi"), "hb_ms"))
+    steps = (hb.filter(F.col("_prev").isNull() | (F.col("_runmax") > F.col("_prev._runmax")))
+             .select(F.col("_prev._runmax").alias("lo"), F.col("_runmax").alias("hi"), "hb_ms"))
+    return cut_lineage(steps, "expiry-steps")
 
 
 def _attach_expiry(df: DataFrame, steps: DataFrame) -> DataFrame:
@@ -91,19 +94,35 @@ def _attach_expiry(df: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def mark_staleness(readings: DataFrame, heartbeats: DataFrame, key: str,
-                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, prev_cols=()) -> DataFrame:
     """Readings with ``_expires`` (a tombstone follows this reading), ``_hb_ms`` and ``lifetime``.
 
     ``readings`` needs ``key``, ``seq`` and ``ts``; ``heartbeats`` needs
-    ``seq``, ``ts`` and ``timeout_ms``.
+    ``seq``, ``ts`` and ``timeout_ms``. ``prev_cols`` are also copied from
+    the key's previous reading into struct ``_prev`` in the same scan.
+    Adds ``_pos``, the order position, and, when ``prev_cols`` is given,
+    running maxima that later steps use to tell lifetimes apart.
     """
     df = _prepare(readings, key, chunk_seconds)
-    df = with_next(df, [key], _ORDER, ["_ms"], "_next")
+    df = df.withColumn("_pos", F.struct(F.col("_ts").alias("t"), F.col("seq").alias("s")))
+    df = with_neighbors(df, [key], _ORDER, prev_cols=[*prev_cols, "_pos"] if prev_cols else (),
+                        next_cols=["_ms"])
     df = _attach_expiry(df, expiry_steps(heartbeats))
     expires = F.col("_hb_ms").isNotNull() & (F.col("_next").isNull() | (F.col("_hb_ms") < F.col("_next._ms")))
     df = df.withColumn("_expires", expires).drop("_next")
-    df = with_running(df, [key], _ORDER, [("lifetime", "sum", F.col("_expires").cast("int"), False)])
-    return df.withColumn("lifetime", F.col("lifetime").cast("int"))
+    return cut_lineage(df, "staleness")
+
+
+def _with_lifetime(df: DataFrame, key: str, extra_specs=()) -> DataFrame:
+    specs = [("lifetime", "sum", F.col("_expires").cast("int"), False), *extra_specs]
+    df = with_running(df, [key], _ORDER, specs)
+    return cut_lineage(df.withColumn("lifetime", F.col("lifetime").cast("int")), "lifetimes")
+
+
+def mark_lifetimes(readings: DataFrame, heartbeats: DataFrame, key: str,
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """:func:`mark_staleness` plus each reading's ``lifetime``: its key's earlier tombstones."""
+    return _with_lifetime(mark_staleness(readings, heartbeats, key, chunk_seconds), key)
 
 
 def tombstones_of(marked: DataFrame, key: str) -> DataFrame:
@@ -116,7 +135,7 @@ def tombstones_of(marked: DataFrame, key: str) -> DataFrame:
 def stale_tombstones(readings: DataFrame, heartbeats: DataFrame,
                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Tombstones of silent units: unit_id, lifetime, ts, last_seen."""
-    return tombstones_of(mark_staleness(readings, heartbeats, "unit_id", chunk_seconds), "unit_id")
+    return tombstones_of(mark_lifetimes(readings, heartbeats, "unit_id", chunk_seconds), "unit_id")
 
 
 def _terminal(state: Column, arriving: Column) -> Column:
@@ -137,21 +156,33 @@ def track_trips(readings: DataFrame, heartbeats: DataFrame,
     the trip summaries are projections of this frame.
     """
     key = "unit_id"
-    df = mark_staleness(readings, heartbeats, key, chunk_seconds)
+    df = mark_staleness(readings, heartbeats, key, chunk_seconds,
+                        prev_cols=["state", "arriving", "x", "z"])
     single = F.when(F.size("patients") == 1, F.col("patients")[0].cast("long"))
     df = df.withColumn("_single", single)
-    df = with_running(df, [key], _ORDER, [
-        ("_opened", "max", F.when(F.col("_single").isNotNull(), F.col("lifetime")), True)])
-    df = df.withColumn("_kept", F.coalesce(F.col("_opened") == F.col("lifetime"), F.lit(False)))
-    df = with_previous(df, [key], _ORDER, ["state", "arriving", "lifetime", "_kept"], "_prev")
-    prev_same = (F.col("_prev").isNotNull() & (F.col("_prev.lifetime") == F.col("lifetime"))
-                 & F.col("_prev._kept"))
+    pos = F.col("_pos")
+    single_pos = F.when(F.col("_single").isNotNull(), pos)
+    df = _with_lifetime(df, key, [
+        ("_single_upto", "max", single_pos, True),
+        ("_single_before", "max", single_pos, False),
+        ("_expired_before", "max", F.when(F.col("_expires"), pos), False),
+    ])
+    # A reading is kept when a single-patient reading of its lifetime came at or
+    # before it; the lifetime starts after the last expiring reading before it.
+    after_expiry = F.col("_expired_before").isNull()
+    df = df.withColumn("_kept", F.col("_single_upto").isNotNull()
+                       & (after_expiry | (F.col("_single_upto") > F.col("_expired_before"))))
+    prev_expired = F.col("_prev").isNotNull() & (F.col("_expired_before") == F.col("_prev._pos"))
+    prev_same = (F.col("_prev").isNotNull() & ~F.coalesce(prev_expired, F.lit(False))
+                 & F.col("_single_before").isNotNull()
+                 & (after_expiry | (F.col("_single_before") > F.col("_expired_before"))))
     kept = F.col("_kept")
-    df = (df.withColumn("_is_first", kept & ~prev_same)
-          .withColumn("_is_restart", kept & prev_same & (F.col("state") == "EMERGENCY")
+    df = (df.withColumn("_prev_same", prev_same)
+          .withColumn("_is_first", kept & ~F.col("_prev_same"))
+          .withColumn("_is_restart", kept & F.col("_prev_same") & (F.col("state") == "EMERGENCY")
                       & (F.col("_prev.state") != "EMERGENCY")))
     df = df.withColumn("_is_start", F.col("_is_first") | F.col("_is_restart"))
-    df = df.withColumn("_is_change", kept & prev_same & ~F.col("_is_restart")
+    df = df.withColumn("_is_change", kept & F.col("_prev_same") & ~F.col("_is_restart")
                        & (F.col("state") != F.col("_prev.state")))
     start_patient = F.when(F.col("_is_start"), F.col("_single"))
     start_ms = F.when(F.col("_is_start"), F.col("_ms"))
@@ -162,7 +193,8 @@ def track_trips(readings: DataFrame, heartbeats: DataFrame,
         ("_prev_trip_start_ms", "last", start_ms, False),
         ("track_time", "last", F.when(F.col("_is_first"), F.col("ts")), True),
     ])
-    return df.withColumn("trip_id", F.when(kept, _trip_id(F.col("trip_start_ms"), F.col("trip_patient"))))
+    df = df.withColumn("trip_id", F.when(kept, _trip_id(F.col("trip_start_ms"), F.col("trip_patient"))))
+    return cut_lineage(df, "trips")
 
 
 SEGMENT_COLUMNS = ["unit_id", "seq", "ord", "time", "trip_id", "patient", "state"]
@@ -219,11 +251,12 @@ def facility_changes(facilities: DataFrame, heartbeats: DataFrame,
                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Hospital versions: emitted when first seen, when changed, and zeroed when silent."""
     key = "facility_id"
-    df = mark_staleness(facilities, heartbeats, key, chunk_seconds)
-    df = (df.withColumn("_tx", trunc_toward_zero(F.col("x")))
+    df = (facilities.withColumn("_tx", trunc_toward_zero(F.col("x")))
           .withColumn("_tz", trunc_toward_zero(F.col("z"))))
-    df = with_previous(df, [key], _ORDER, ["lifetime", "ambulances", "_tx", "_tz"], "_prev")
-    first = F.col("_prev").isNull() | (F.col("_prev.lifetime") != F.col("lifetime"))
+    df = mark_staleness(df, heartbeats, key, chunk_seconds, prev_cols=["ambulances", "_tx", "_tz"])
+    prev_expired = F.col("_prev").isNotNull() & (F.col("_expired_before") == F.col("_prev._pos"))
+    df = _with_lifetime(df, key, [("_expired_before", "max", F.when(F.col("_expires"), F.col("_pos")), False)])
+    first = F.col("_prev").isNull() | F.coalesce(prev_expired, F.lit(False))
     changed = (first | (F.col("ambulances") != F.col("_prev.ambulances"))
                | (F.col("_tx") != F.col("_prev._tx")) | (F.col("_tz") != F.col("_prev._tz")))
     df = df.withColumn("_first", first).withColumn("_changed", changed)

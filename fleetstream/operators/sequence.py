@@ -41,32 +41,49 @@ def _chunk_window(keys):
     return spec.orderBy(CHUNK)
 
 
+def with_neighbors(df: DataFrame, keys, order, prev_cols=(), next_cols=(),
+                   prev_name: str = "_prev", next_name: str = "_next") -> DataFrame:
+    """Add structs with columns of the previous and/or next row of the same key.
+
+    Each is null at the key's first (last) row. One shuffle by (key, chunk)
+    feeds both the local scan and the per-chunk summary, so the input is
+    computed once.
+    """
+    df = partition_by_chunk(df, keys)
+    w = _local_window(keys, order)
+    order_key = F.struct(*[F.col(c) for c in order])
+    local_cols, summary, carry = {}, [], []
+    if prev_cols:
+        packed = F.struct(*[F.col(c).alias(c) for c in prev_cols])
+        local_cols[prev_name] = F.lag(packed).over(w)
+        local_cols["_chunk_head"] = F.lag(F.lit(1)).over(w).isNull()
+        summary.append(F.max_by(packed, order_key).alias("_tail"))
+        carry.append(F.lag("_tail").over(_chunk_window(keys)).alias("_carry_prev"))
+    if next_cols:
+        packed = F.struct(*[F.col(c).alias(c) for c in next_cols])
+        local_cols[next_name] = F.lead(packed).over(w)
+        local_cols["_chunk_tail"] = F.lead(F.lit(1)).over(w).isNull()
+        summary.append(F.min_by(packed, order_key).alias("_head"))
+        carry.append(F.lead("_head").over(_chunk_window(keys)).alias("_carry_next"))
+    local = df.withColumns(local_cols)
+    carries = df.groupBy(*keys, CHUNK).agg(*summary).select(*keys, CHUNK, *carry)
+    out = local.join(carries, [*keys, CHUNK], "left")
+    finals = {}
+    if prev_cols:
+        finals[prev_name] = F.when(F.col("_chunk_head"), F.col("_carry_prev")).otherwise(F.col(prev_name))
+    if next_cols:
+        finals[next_name] = F.when(F.col("_chunk_tail"), F.col("_carry_next")).otherwise(F.col(next_name))
+    return out.withColumns(finals).drop("_chunk_head", "_chunk_tail", "_carry_prev", "_carry_next")
+
+
 def with_previous(df: DataFrame, keys, order, cols, name: str) -> DataFrame:
     """Add struct ``name`` with ``cols`` of the previous row of the same key, null for the first."""
-    packed = F.struct(*[F.col(c).alias(c) for c in cols])
-    w = _local_window(keys, order)
-    local = (df.withColumn(name, F.lag(packed).over(w))
-             .withColumn("_chunk_head", F.lag(F.lit(1)).over(w).isNull()))
-    tails = df.groupBy(*keys, CHUNK).agg(
-        F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("_tail"))
-    carry = tails.select(*keys, CHUNK, F.lag("_tail").over(_chunk_window(keys)).alias("_carry"))
-    out = local.join(carry, [*keys, CHUNK], "left")
-    return (out.withColumn(name, F.when(F.col("_chunk_head"), F.col("_carry")).otherwise(F.col(name)))
-            .drop("_chunk_head", "_carry"))
+    return with_neighbors(df, keys, order, prev_cols=cols, prev_name=name)
 
 
 def with_next(df: DataFrame, keys, order, cols, name: str) -> DataFrame:
     """Add struct ``name`` with ``cols`` of the next row of the same key, null for the last."""
-    packed = F.struct(*[F.col(c).alias(c) for c in cols])
-    w = _local_window(keys, order)
-    local = (df.withColumn(name, F.lead(packed).over(w))
-             .withColumn("_chunk_tail", F.lead(F.lit(1)).over(w).isNull()))
-    heads = df.groupBy(*keys, CHUNK).agg(
-        F.min_by(packed, F.struct(*[F.col(c) for c in order])).alias("_head"))
-    carry = heads.select(*keys, CHUNK, F.lead("_head").over(_chunk_window(keys)).alias("_carry"))
-    out = local.join(carry, [*keys, CHUNK], "left")
-    return (out.withColumn(name, F.when(F.col("_chunk_tail"), F.col("_carry")).otherwise(F.col(name)))
-            .drop("_chunk_tail", "_carry"))
+    return with_neighbors(df, keys, order, next_cols=cols, next_name=name)
 
 
 def with_running(df: DataFrame, keys, order, specs) -> DataFrame:
@@ -76,6 +93,7 @@ def with_running(df: DataFrame, keys, order, specs) -> DataFrame:
     of ``sum``, ``max`` or ``last`` (the last non-null value). ``inclusive``
     says whether the current row counts.
     """
+    df = partition_by_chunk(df, keys)
     w = _local_window(keys, order)
     order_key = F.struct(*[F.col(c) for c in order])
     local_cols, chunk_aggs, carry_cols, finals = {}, [], [], {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Inferring filters from constraints over the wide ingest projections
+    # costs minutes of planning and adds no filter worth having.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,18 +47,34 @@ def get_session(master: str | None = None, app_name: str = "fleetstream",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Stream checkpoints and lineage cuts go below it, so they survive the loss
-    of any executor. The setting must be present; on a cluster it points at
-    shared storage.
+    Stream checkpoints and written tables go below it, so they survive the
+    loss of any executor. On a cluster the setting must point at shared
+    storage. Only a local-mode session without the setting gets a fresh
+    local folder, which is then recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    root = tempfile.mkdtemp(prefix="fleetstream-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the checkpoint root."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), f"{name}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df, name: str):
+    """Write ``df`` as parquet below the checkpoint root and return a fresh read of it.
+
+    Chained ordered scans refer to their input twice (rows and per-chunk
+    summaries); without a cut the plan tree doubles at every step. The
+    written table is on shared storage, so it also survives executor loss.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

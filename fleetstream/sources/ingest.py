@@ -60,33 +60,46 @@ def _is_integral(t: Column) -> Column:
     return t.isin(*_INTEGRAL) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def _typed(v: Column, name: str, kind: str):
-    """(well_typed_or_absent, value) for one body field.
+_RAW_TYPES = {"int": "int", "bigint": "bigint", "float": "float", "double": "double",
+              "boolean": "boolean", "int_array": "array<int>", "instant": "string", "string": "string"}
+
+
+def _extract(df: DataFrame, fields) -> DataFrame:
+    """Pull each field's variant type name and raw typed value out of ``_v`` once.
+
+    ``fields`` maps wire name to kind. The next projection reads these
+    columns instead of re-walking the variant per check.
+    """
+    v = F.col("_v")
+    cols = {}
+    for name, kind in fields.items():
+        cols[f"_t_{name}"] = _vtype(v, name)
+        cols[f"_r_{name}"] = F.try_variant_get(v, f"$.{name}", _RAW_TYPES[kind])
+    return df.withColumns(cols)
+
+
+def _typed(name: str, kind: str):
+    """(well_typed_or_absent, value, type_name) of one extracted field.
 
     ``value`` is null when the field is absent, JSON null or of the wrong type.
     """
-    t = _vtype(v, name)
-    path = f"$.{name}"
+    t = F.col(f"_t_{name}")
+    raw = F.col(f"_r_{name}")
     if kind in ("int", "bigint"):
-        value = F.try_variant_get(v, path, kind)
-        good = _is_integral(t) & value.isNotNull()
+        value, good = raw, _is_integral(t) & raw.isNotNull()
     elif kind in ("float", "double"):
-        value = F.try_variant_get(v, path, kind).cast("double")
-        good = _is_number(t) & value.isNotNull()
+        value, good = raw.cast("double"), _is_number(t) & raw.isNotNull()
     elif kind == "boolean":
-        value = F.try_variant_get(v, path, "boolean")
-        good = (t == "BOOLEAN")
+        value, good = raw, (t == "BOOLEAN")
     elif kind == "int_array":
-        raw = F.try_variant_get(v, path, "array<int>")
         good = (t.rlike(r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|VOID)>$") & raw.isNotNull()
                 & ~F.exists(raw, lambda x: x.isNull()))
         value = raw
     elif kind == "instant":
-        value = parse_instant(F.try_variant_get(v, path, "string"))
+        value = parse_instant(raw)
         good = (t == "STRING") & value.isNotNull()
     elif kind == "string":
-        value = F.try_variant_get(v, path, "string")
-        good = (t == "STRING")
+        value, good = raw, (t == "STRING")
     else:
         raise ValueError(kind)
     value = F.when(good, value)
@@ -95,8 +108,17 @@ def _typed(v: Column, name: str, kind: str):
 
 
 def _parse_body(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Parse each body once into ``_v`` (null unless a JSON object).
+
+    The parse sits in a generator so that filters on the checks below are not
+    pushed beneath it, which would re-parse the body once per check.
+    """
+    # Constraint inference over the wide check projections below costs
+    # minutes of planning per query and yields no useful filter.
+    df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
     body = F.col(value_col)
-    return df.withColumn("_v", F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body)))
+    parsed = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body))
+    return df.select("*", F.explode(F.array(parsed)).alias("_v"))
 
 
 def _first_reason(checks) -> Column:
@@ -121,7 +143,10 @@ def _split(classified: DataFrame, table: str, columns, dedupe: bool) -> Ingested
 def _strict(raw: DataFrame, table: str, fields, out_columns, state_field: str | None,
             dedupe: bool, nullable_instants=()) -> Ingested:
     """Shared strict reader: ``fields`` maps wire name to (kind, default)."""
-    df = _parse_body(raw)
+    wanted = {name: kind for name, (kind, _) in fields.items()}
+    if state_field:
+        wanted[state_field] = "string"
+    df = _extract(_parse_body(raw), wanted)
     v = F.col("_v")
     key = F.col("msg_key")
     key_ok = key.isNotNull() & key.rlike(_INT_KEY_PATTERN) & key.try_cast("long").isNotNull()
@@ -130,7 +155,7 @@ def _strict(raw: DataFrame, table: str, fields, out_columns, state_field: str |
     ts_bad = F.lit(False)
     ts_missing = F.lit(False)
     for name, (kind, default) in fields.items():
-        ok, value, t = _typed(v, name, kind)
+        ok, value, t = _typed(name, kind)
         if kind == "instant":
             if name in nullable_instants:
                 ts_bad = ts_bad | ~ok
@@ -142,8 +167,8 @@ def _strict(raw: DataFrame, table: str, fields, out_columns, state_field: str |
         cols[f"_f_{name}"] = value if default is None else F.coalesce(value, default)
     state_bad = F.lit(False)
     if state_field:
-        state = F.try_variant_get(v, f"$.{state_field}", "string")
-        state_ok = (_vtype(v, state_field) == "STRING") & state.isin(*UNIT_STATES)
+        state = F.col(f"_r_{state_field}")
+        state_ok = (F.col(f"_t_{state_field}") == "STRING") & state.isin(*UNIT_STATES)
         state_bad = ~state_ok
         cols[f"_f_{state_field}"] = F.when(state_ok, state)
     reason = _first_reason([
@@ -240,10 +265,11 @@ def ingest_heartbeats(raw: DataFrame, dedupe: bool = True, min_timeout_ms: float
     return _strict(raw, "clock_feed", fields, out, None, dedupe)
 
 
-def _lenient_base(raw: DataFrame):
-    df = _parse_body(raw)
+def _lenient_base(raw: DataFrame, fields=None):
+    wanted = {"Timestamp": "instant", **(fields or {})}
+    df = _extract(_parse_body(raw), wanted)
     v = F.col("_v")
-    ok, ts, t = _typed(v, "Timestamp", "instant")
+    ok, ts, t = _typed("Timestamp", "instant")
     reason = _first_reason([
         ("bad_json", v.isNull()),
         ("bad_timestamp", _present(t) & ~ok),
@@ -264,10 +290,13 @@ def ingest_transfers(raw: DataFrame, dedupe: bool = True) -> Ingested:
     Columns: seq, slot_key, ts, active, priority, amount, x, z, reason_code,
     reason, building, vehicle, citizen.
     """
-    df, v, ts, reason = _lenient_base(raw)
+    kinds = {"Active": "boolean", "Priority": "int", "Amount": "int", "PositionEastward": "int",
+             "PositionNorthward": "int", "Reason": "bigint", "Building": "int", "Vehicle": "int",
+             "Citizen": "bigint"}
+    df, v, ts, reason = _lenient_base(raw, kinds)
 
     def field(name, kind):
-        return _typed(v, name, kind)[1]
+        return _typed(name, kind)[1]
 
     code = field("Reason", "bigint")
     out = [F.col("msg_offset").alias("seq"), _json_key().alias("slot_key"), ts.alias("ts"),
@@ -286,10 +315,13 @@ def ingest_vehicles(raw: DataFrame, dedupe: bool = True) -> Ingested:
     ``service`` is the last part of the topic name; ``capacity`` is the
     load size garbage trucks report, 0 when absent.
     """
-    df, v, ts, reason = _lenient_base(raw)
+    kinds = {"Speed": "float", "PositionEastward": "float", "PositionNorthward": "float",
+             "Source": "int", "Target": "int", "TransferSize": "int", "VehicleCategory": "bigint",
+             "Flags": "bigint"}
+    df, v, ts, reason = _lenient_base(raw, kinds)
 
     def field(name, kind):
-        return _typed(v, name, kind)[1]
+        return _typed(name, kind)[1]
 
     category = field("VehicleCategory", "bigint")
     flags = field("Flags", "bigint")
@@ -309,11 +341,11 @@ def ingest_vehicles(raw: DataFrame, dedupe: bool = True) -> Ingested:
 CITY_METRICS = {"deaths": "Deaths", "births": "Births", "population": "Population", "sick": "Sick"}
 
 
-def _count_value(v: Column, name: str):
+def _count_value(name: str):
     """A count field as a long: a JSON integer, or text holding one."""
-    t = _vtype(v, name)
-    text = F.try_variant_get(v, f"$.{name}", "string")
-    value = (F.when(_is_integral(t), F.try_variant_get(v, f"$.{name}", "bigint"))
+    t = F.col(f"_t_{name}")
+    text = F.col(f"_r_{name}")
+    value = (F.when(_is_integral(t), text.try_cast("long"))
              .when((t == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("long")))
     return value, t
 
@@ -323,8 +355,8 @@ def ingest_city_metrics(raw: DataFrame, dedupe: bool = True) -> Ingested:
 
     A message is kept when its ``Deaths`` is a whole number or text holding one.
     """
-    df, v, ts, reason = _lenient_base(raw)
-    deaths, t = _count_value(v, "Deaths")
+    df, v, ts, reason = _lenient_base(raw, {"Deaths": "string"})
+    deaths, t = _count_value("Deaths")
     reason = reason.when(~_present(t), F.lit("missing_field")).when(deaths.isNull(), F.lit("bad_type"))
     out = [F.col("msg_offset").alias("seq"), ts.alias("ts"), deaths.alias("deaths")]
     classified = df.withColumn("_reason", reason)
@@ -336,9 +368,9 @@ def city_metric_samples(raw: DataFrame) -> DataFrame:
 
     Columns: metric, seq, ts, value. One row per (message, metric) present.
     """
-    df, v, ts, reason = _lenient_base(raw)
+    df, v, ts, reason = _lenient_base(raw, {wire: "string" for wire in CITY_METRICS.values()})
     samples = F.array(*[
-        F.struct(F.lit(metric).alias("metric"), _count_value(v, wire)[0].alias("value"))
+        F.struct(F.lit(metric).alias("metric"), _count_value(wire)[0].alias("value"))
         for metric, wire in CITY_METRICS.items()])
     return (df.filter(reason.isNull())
             .select(F.col("msg_offset").alias("seq"), ts.alias("ts"), F.explode(samples).alias("s"))
