@@ -33,3 +33,13 @@ def register_views(spark: SparkSession, root: str, names) -> None:
     """Expose stored tables as temporary views for ``spark.sql``."""
     for name in names:
         read_table(spark, root, name).createOrReplaceTempView(name)
+
+
+def stage_topic_files(messages: DataFrame, path: str, files: int) -> None:
+    """Lay a topic dump out as ``files`` parquet files in offset ranges, oldest first.
+
+    A file-source stream over the folder then delivers the topic in offset
+    order, a few files per micro-batch.
+    """
+    (messages.repartitionByRange(files, "msg_offset").sortWithinPartitions("msg_offset")
+     .write.mode("error").parquet(path))
