@@ -79,3 +79,30 @@ def death_spectrum_table(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "death-spectrum")
     run_spectrum_table(spark, root, out)
     return spark.read.parquet(os.path.join(out, "death_spectrum"))
+
+
+def dashboard_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every dashboard number recomputed from the four written fleet tables.
+
+    Rows are (metric, day, value): the latest day's state counts and
+    availability, the fleet total, and the four response-time means (null day).
+    Calling this on a timer is the dashboard refresh.
+    """
+    segs = (spark.read.parquet(os.path.join(tables, "ambulance_trip_segment"))
+            .withColumnRenamed("ambulance_id", "unit_id"))
+    incidents = spark.read.parquet(os.path.join(tables, "incident"))
+    size = FL.fleet_size(spark.read.parquet(os.path.join(tables, "hospital")))
+    grid = FL.daily_state_grid(segs)
+    indicators = FL.current_indicators(grid, FL.fleet_availability(grid, size), size)
+    times = RS.response_times(RS.incident_segment_pairs(incidents, segs))
+    names = ["dispatch_s", "response_s", "trip_s", "transport_s"]
+    rows = times.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in names])).alias("r"))
+    return indicators.unionByName(rows.select("r.metric", F.lit(None).cast("date").alias("day"), "r.value"))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fleet tables once, then recompute the dashboard numbers from them."""
+    out = scratch_path(spark, "dashboard-tables")
+    run_fleet_tables(spark, root, out)
+    return dashboard_numbers(spark, out)

@@ -19,3 +19,15 @@ def test_streamed_incident_table_equals_batch(spark, small):
 
 def test_streamed_snapshot_equals_batch(spark, small):
     assert _same(replay.stream_latest_snapshot(spark, small, files=4), fleet.latest_unit_snapshot(spark, small))
+
+
+def test_dashboard_numbers_match_direct_queries(spark, small):
+    from fleetstream.plans import jobs
+    got = {r.metric: r.value for r in jobs.dashboard_refresh(spark, small).collect()}
+    direct = fleet.response_times(spark, small).first()
+    for name in ("dispatch_s", "response_s", "trip_s", "transport_s"):
+        a, b = got[name], getattr(direct, name)
+        assert (a is None and b is None) or abs(a - b) < 1e-6
+    indicators = {r.metric: r.value for r in fleet.current_indicators(spark, small).collect()}
+    for name, value in indicators.items():
+        assert got[name] == value
