@@ -25,8 +25,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Load a topic dump as delivered, repeated deliveries included."""
-    return read_table(spark, root, name)
+    """Load a topic dump as delivered, repeated deliveries included.
+
+    Parsing bodies is the costly step of every job, so a dump that arrives in
+    fewer splits than the cluster has cores is spread round-robin first. A
+    large dump already has many splits and is read as it is.
+    """
+    df = read_table(spark, root, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def register_views(spark: SparkSession, root: str, names) -> None:
