@@ -31,3 +31,18 @@ def test_dashboard_numbers_match_direct_queries(spark, small):
     indicators = {r.metric: r.value for r in fleet.current_indicators(spark, small).collect()}
     for name, value in indicators.items():
         assert got[name] == value
+
+
+def test_streamed_garbage_pairs_are_sound(spark, small):
+    from fleetstream.plans import city
+    from fleetstream.streaming import services
+    streamed = services.stream_garbage_correlation(spark, small, files=4).collect()
+    requests = {r.seq: r for r in city.garbage_requests(spark, small).collect()}
+    trucks = {r.seq: r for r in city.vehicles(spark, small).filter("service = 'garbage'").collect()}
+    assert len({r.seq for r in streamed}) == len(streamed)
+    for row in streamed:
+        assert row.seq in requests
+        if row.vehicle_seq is not None:
+            truck = trucks[row.vehicle_seq]
+            assert truck.target == row.building
+            assert int(truck.ts.timestamp() // 60) * 60 == int(row.window_start.timestamp())
