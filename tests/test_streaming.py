@@ -46,3 +46,18 @@ def test_streamed_garbage_pairs_are_sound(spark, small):
             truck = trucks[row.vehicle_seq]
             assert truck.target == row.building
             assert int(truck.ts.timestamp() // 60) * 60 == int(row.window_start.timestamp())
+
+
+def test_streamed_spectrum_windows_are_batch_windows(spark, data_dir):
+    import os
+    from fleetstream.plans import city
+    from fleetstream.streaming import spectral
+    root = os.path.join(data_dir, "sf0.01")
+    streamed = spectral.stream_death_spectrum(spark, root, files=4).collect()
+    batch = {}
+    for r in city.death_spectrum(spark, root).collect():
+        batch.setdefault(r.window_start, r.n)
+    assert streamed
+    for r in streamed:
+        assert r.window_start in batch and r.n <= batch[r.window_start]
+        assert 0 <= r.k <= r.n // 2
