@@ -45,10 +45,20 @@ def register_views(spark: SparkSession, root: str, names) -> None:
 
 
 def stage_topic_files(messages: DataFrame, path: str, files: int) -> None:
-    """Lay a topic dump out as ``files`` parquet files in offset ranges, oldest first.
+    """Lay a topic dump out as ``files`` parquet files of consecutive offset ranges.
 
-    A file-source stream over the folder then delivers the topic in offset
-    order, a few files per micro-batch.
+    Ranges are written one after another, so file modification times follow
+    offset order and a file-source stream over the folder delivers the topic
+    in offset order, a few files per micro-batch.
     """
-    (messages.repartitionByRange(files, "msg_offset").sortWithinPartitions("msg_offset")
-     .write.mode("error").parquet(path))
+    from pyspark.sql import functions as F
+
+    bounds = messages.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).first()
+    if bounds["lo"] is None:
+        messages.limit(0).write.mode("error").parquet(path)
+        return
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    step = max(1, -(-(hi - lo + 1) // files))
+    for start in range(lo, hi + 1, step):
+        part = messages.filter((F.col("msg_offset") >= start) & (F.col("msg_offset") < start + step))
+        part.coalesce(1).sortWithinPartitions("msg_offset").write.mode("append").parquet(path)

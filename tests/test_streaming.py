@@ -61,3 +61,8 @@ def test_streamed_spectrum_windows_are_batch_windows(spark, data_dir):
     for r in streamed:
         assert r.window_start in batch and r.n <= batch[r.window_start]
         assert 0 <= r.k <= r.n // 2
+
+
+def test_streamed_live_trails_equal_batch(spark, small):
+    from fleetstream.streaming import trails
+    assert _same(trails.stream_live_trails(spark, small, files=4), fleet.live_trails(spark, small))
