@@ -68,7 +68,6 @@ def _seeds(text: Column, wanted: np.ndarray | None = None) -> Column:
     return seeds(text)
 
 
-@F.arrow_udf("matched int, first int, last int")
 def _best_passage(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     """Best run of ``PASSAGE`` words around a hit that agrees in enough places.
 
@@ -108,10 +107,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     rows = filled.toArrow()
     wanted[rows["word"].to_numpy()] = rows["bits"].to_numpy()
 
+    best_passage = F.arrow_udf(_best_passage, "matched int, first int, last int")
     hits = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.explode(_seeds(F.col(text), wanted)).alias("s"))
     hits = hits.select("doc_id", "s.seed", "s.at", F.col("s.around").alias("ours"))
-    pairs = hits.join(items, "seed").select("doc_id", "item_id", "at", _best_passage("ours", "theirs").alias("p"))
+    pairs = hits.join(items, "seed").select("doc_id", "item_id", "at", best_passage("ours", "theirs").alias("p"))
     return pairs.where(F.col("p.matched").isNotNull()).groupBy("doc_id", "item_id").agg(
         F.max("p.matched").alias("matched"), F.min(F.col("at") + F.col("p.first")).alias("first_word"),
         F.max(F.col("at") + F.col("p.last")).alias("last_word"))
