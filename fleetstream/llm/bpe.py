@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm.memo import Memo
+from fleetstream.session import long_rows
 
 NEVER = 1 << 60
 
@@ -113,7 +114,7 @@ class WordTokenizer:
         with open(path, encoding="utf-8") as f:
             return cls(json.load(f))
 
-    def encode_word(self, word: str, arcs: dict[tuple[int, int], bool]) -> bytes:
+    def encode_word(self, word: str, arcs: dict[int, bool]) -> bytes:
         """Token ids of one piece, as packed 32-bit integers.
 
         Follows arcs from the start, longest label first, and steps back from
@@ -130,7 +131,7 @@ class WordTokenizer:
         while start < size:
             while stop > start:
                 token = (inner if stop < size else final).get(text[start:stop])
-                if token is not None and (after < 0 or arcs[after, token]) and (stop, token) not in dead:
+                if token is not None and (after < 0 or arcs[after << 32 | token]) and (stop, token) not in dead:
                     break
                 stop -= 1
             if stop > start:
@@ -153,7 +154,7 @@ class WordTokenizer:
         find = regex.compile(self.pattern).findall
         special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         packed = {s: np.int32(i).tobytes() for s, i in self.special.items()}
-        arcs = Memo(lambda pair: self.automaton.has_arc(*pair), 1_000_000)
+        arcs = Memo(lambda pair: self.automaton.has_arc(pair >> 32, pair & 0xFFFFFFFF))
         pieces = Memo(lambda piece: self.encode_word(piece, arcs))
 
         def encode_cutting(cutting: str) -> bytes:
@@ -188,6 +189,13 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(rest)}
 
 
+def _parts(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in smaller pieces, since their results are larger than they are."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), rows):
+            yield batch.slice(start, rows)
+
+
 def encode(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of the whole text as array column ``ids``.
 
@@ -199,8 +207,8 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", ids: s
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = shared.value.encoder()
-        for batch in batches:
-            packed = [encode_text(x.as_py()) for x in batch]
+        for part in _parts(batches):
+            packed = [encode_text(x.as_py()) for x in part]
             offsets = np.zeros(len(packed) + 1, dtype=np.int32)
             np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -213,11 +221,10 @@ def decode(ids: Column, tokenizer: WordTokenizer) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(tokenizer.labels)
 
     @F.arrow_udf("string")
-    def labels(column: pa.Array) -> pa.Array:
+    def labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         label = shared.value.__getitem__
-        offsets, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-        return pa.array([" ".join(map(label, values[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:])],
-                        pa.string())
+        for part in _parts(batches):
+            yield pa.array([" ".join(map(label, x.values.to_numpy(zero_copy_only=False).tolist())) for x in part], pa.string())
 
     return labels(ids)
 
@@ -226,7 +233,7 @@ def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None)
     """Token count and digests of the ids and of the decoded text of every document."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = WordTokenizer.from_file(path)
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    docs = long_rows(spark).read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     coded = encode(docs, tokenizer).select("doc_id", "ids", decode(F.col("ids"), tokenizer).alias("decoded"))
     return coded.select(
         "doc_id",

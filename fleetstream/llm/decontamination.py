@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.llm.id_filter import BITS, filter_bits, unpacked
 from fleetstream.llm.words import run_hashes, word_hasher
+from fleetstream.session import long_rows
 
 #: Places that count. The first mask alone hits every 13 words of which at most two were replaced.
 MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
@@ -25,8 +27,6 @@ PASSAGE = 13
 SHARE = 0.8
 #: Words kept on each side of the start of a seed.
 REACH = PASSAGE - 1
-#: Bits of the filter that tells which seeds of documents can be in a benchmark.
-FILTER_BITS = 24
 
 SEED = "array<struct<seed:long,at:int,around:binary>>"
 
@@ -38,8 +38,8 @@ def _seeds(text: Column, wanted: np.ndarray | None = None) -> Column:
     @F.arrow_udf(SEED)
     def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = word_hasher()
-        bits = None if shared is None else np.unpackbits(shared.value.view(np.uint8), bitorder="little").view(bool)
-        shift = np.uint64(64 - FILTER_BITS)
+        bits = None if shared is None else unpacked(shared.value)
+        shift = np.uint64(64 - BITS)
         for batch in batches:
             counts, found, places, around = [0], [], [], []
             for value in batch:
@@ -99,13 +99,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     items = benchmark.where(F.col(item_id).isNotNull()).select(
         F.col(item_id).alias("item_id"), F.explode(_seeds(F.col(item_text))).alias("s"))
     items = items.select("item_id", "s.seed", F.col("s.around").alias("theirs"))
-    # One word of 64 filter bits per row: at most 2^18 rows, however large the benchmark is.
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    filled = items.select(slot.alias("slot")).distinct().groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").cast("int").bitwiseAND(63))).alias("bits"))
-    wanted = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    rows = filled.toArrow()
-    wanted[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    wanted = filter_bits(items.select("seed"))
 
     best_passage = F.arrow_udf(_best_passage, "matched int, first int, last int")
     hits = docs.where(F.col(doc_id).isNotNull()).select(
@@ -119,5 +113,5 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item and the place."""
-    return benchmark_overlaps(spark.read.parquet(f"{root}/documents.parquet"),
+    return benchmark_overlaps(long_rows(spark).read.parquet(f"{root}/documents.parquet"),
                               spark.read.parquet(f"{root}/benchmark.parquet"))

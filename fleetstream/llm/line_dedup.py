@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.session import cut_lineage
+from fleetstream.session import cut_lineage, long_rows
 
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -129,5 +129,5 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines, dropped lines and a digest of what is left of every document."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    docs = long_rows(spark).read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

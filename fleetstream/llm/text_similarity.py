@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm.components import components
+from fleetstream.llm.id_filter import filter_bits, may_hold
 from fleetstream.llm.words import mix, shingles, word_hasher
-from fleetstream.session import cut_lineage
+from fleetstream.session import cut_lineage, long_rows
 
 #: Two sets share a bucket if DEPTH min-hashes agree in one of BANDS bands. At a similarity of
 #: 0.8 they miss all buckets with a probability of (1 - 0.8^4)^36, which is 6e-9.
@@ -183,7 +184,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
     dealt = dealt.select("node", "root", "own", F.explode(others).alias("other"))
     dealt = dealt.select("node", "root", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    met = rows.join(dealt, F.col("doc") == F.col("node")).groupBy("root", "a", "b").applyInArrow(
+    # Most documents are in no family; the filter keeps their texts out of the shuffle.
+    wanted = may_hold(filter_bits(family.select(F.xxhash64("node"))), F.xxhash64("doc"))
+    met = rows.where(wanted).join(dealt, F.col("doc") == F.col("node")).groupBy("root", "a", "b").applyInArrow(
         _linked(percent), "node long, other long")
     linked = components(met)
 
@@ -196,4 +199,4 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: the smallest id that each is linked with, over any number of links."""
-    return similar_groups(spark.read.parquet(f"{root}/documents.parquet"))
+    return similar_groups(long_rows(spark).read.parquet(f"{root}/documents.parquet"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm.memo import Memo
+from fleetstream.session import long_rows
 
 #: A pre-token is a run of spaces and what follows up to the next space. The
 #: mark for a space counts as one when it stands in a text.
@@ -60,7 +61,7 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
     """Size and token count of every document, and whether it exceeds a context of ``limit`` tokens."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = long_rows(spark).read.parquet(f"{root}/documents.parquet")
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           token_count(F.col("text"), model).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
