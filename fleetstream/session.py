@@ -44,6 +44,16 @@ def get_session(master: str | None = None, app_name: str = "fleetstream",
     return spark
 
 
+def long_rows(spark: SparkSession, per_batch: int = 1000) -> SparkSession:
+    """Let Python workers take in fewer rows at a time from now on; for tables of whole texts.
+
+    Spark's default of 10,000 rows a batch can be tens of megabytes on either side of
+    each worker when every row is a document. Results don't depend on it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(per_batch))
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
