@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetstream.session import long_rows
+
 #: Longest context, in bytes.
 ORDER = 3
 #: Documents of each language that the model is learned from, at most.
@@ -61,12 +63,9 @@ class ContextTrees:
 
         shape = (size, width)
         share = np.full(shape, 1 / size)
-        context = np.zeros(len(gram), np.int64)
-        self.node = np.zeros(size**ORDER, np.int32)
         tables = [share[None]]
         last_node = np.zeros(1, np.int64)  # node of each context of the order before
         for order in range(ORDER + 1):
-            counts: np.ndarray
             context = np.zeros(len(gram), np.int64)
             for d in data[ORDER - order:ORDER]:
                 context = context * size + d
@@ -162,7 +161,7 @@ def identify(text: Column, trees: ContextTrees | None) -> Column:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a third of them, chosen by id, is held out from learning."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    docs = long_rows(spark).read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     trees = learn(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), trees).alias("found"))

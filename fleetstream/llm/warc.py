@@ -29,7 +29,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from fleetstream.session import cut_lineage, scratch_path
+from fleetstream.session import cut_lineage, long_rows, scratch_path
 
 #: Columns, with the header line that holds each; payload columns come from the block.
 HEADERS = {
@@ -249,7 +249,7 @@ def archive_pages(pages: DataFrame, path: str, min_bytes: int = 100, page_id: st
 def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page and read the archives back: payload size, digest and kind of each record."""
     path = scratch_path(spark, "page-archives")
-    archive_pages(spark.read.parquet(f"{root}/pages.parquet"), path)
+    archive_pages(long_rows(spark).read.parquet(f"{root}/pages.parquet"), path)
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
     digest = F.when(F.col("record_type") == "revisit", F.substr("payload_digest", F.lit(8))).otherwise(F.sha2("payload", 256))
     return read_archives(spark, path).select(
