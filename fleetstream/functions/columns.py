@@ -109,3 +109,15 @@ def vehicle_speed(vx, vy, vz) -> Column:
 def trunc_toward_zero(x) -> Column:
     x = _col(x)
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
+
+
+def json_object(text: Column) -> Column:
+    """Variant of a text that is one whole JSON object, else null.
+
+    The text is parsed as the only item of a list, since the parser ignores what follows a
+    complete value. An object that names a field twice gives null: which of the two
+    values is meant can't be told.
+    """
+    listed = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))

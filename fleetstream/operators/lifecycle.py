@@ -191,7 +191,7 @@ def track_trips(readings: DataFrame, heartbeats: DataFrame,
         ("_prev_trip_patient", "last", start_patient, False),
         ("trip_start_ms", "last", start_ms, True),
         ("_prev_trip_start_ms", "last", start_ms, False),
-        ("track_time", "last", F.when(F.col("_is_first"), F.col("ts")), True),
+        ("track_time", "last", F.when(F.col("_is_start"), F.col("ts")), True),
     ])
     df = df.withColumn("trip_id", F.when(kept, _trip_id(F.col("trip_start_ms"), F.col("trip_patient"))))
     return cut_lineage(df, "trips")
@@ -232,7 +232,7 @@ TRACKED_COLUMNS = ["seq", "time", "unit_id", "speed", "x", "y", "track_time"]
 
 
 def tracked_of(tracked: DataFrame) -> DataFrame:
-    """Readings that belong to a trip, stamped with the lifetime's first kept reading time."""
+    """Readings that belong to a trip, stamped with the time of the reading that opened it."""
     return tracked.filter("_kept").select(
         "seq", F.col("ts").alias("time"), "unit_id", "speed", "x", F.col("z").alias("y"),
         "track_time")

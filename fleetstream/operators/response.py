@@ -48,16 +48,35 @@ def incident_segment_pairs(incidents: DataFrame, segments: DataFrame) -> DataFra
         F.to_date("time").alias("incident_day"))
 
 
-def _sums(pairs: DataFrame, keys) -> DataFrame:
-    return pairs.groupBy(*keys).agg(
-        F.sum(F.col("dispatch_us").cast("decimal(38,0)")).alias("dispatch_sum_us"),
-        F.sum(F.col("segment_us").cast("decimal(38,0)")).alias("segment_sum_us"),
-        F.count("state").alias("state_count"))
+def incident_durations(incidents: DataFrame, segments: DataFrame) -> DataFrame:
+    """Sums over the rows of :func:`incident_segment_pairs`, per incident and segment state.
+
+    Segments are counted and their times summed per patient and state before the join, so an
+    incident meets at most one row per state. Columns: incident_day, state (null without a
+    segment), dispatch_sum_us, segment_sum_us, state_count.
+    """
+    whole = "decimal(38,0)"
+    inc = incidents.filter(F.col("in_ambulance")).select("citizen_id", "time", "enroute_time")
+    seg = segments.groupBy(F.col("patient").alias("_patient"), "state").agg(
+        F.count(F.lit(1)).alias("state_count"), F.sum(F.unix_micros("time").cast(whole)).alias("_times"))
+    joined = inc.join(seg, inc["citizen_id"] == seg["_patient"], "left")
+    pairs = F.coalesce("state_count", F.lit(1)).cast("decimal(19,0)")
+    enroute = F.unix_micros("enroute_time").cast("decimal(19,0)")
+    dispatch = _micros_between(F.col("enroute_time"), F.col("time")).cast("decimal(19,0)")
+    return joined.select(
+        F.to_date("time").alias("incident_day"), "state", (pairs * dispatch).cast(whole).alias("dispatch_sum_us"),
+        (F.col("_times") - pairs * enroute).cast(whole).alias("segment_sum_us"),
+        F.coalesce("state_count", F.lit(0)).alias("state_count"))
+
+
+def _sums(durations: DataFrame, keys) -> DataFrame:
+    return durations.groupBy(*keys).agg(*[
+        F.sum(c).alias(c) for c in ("dispatch_sum_us", "segment_sum_us", "state_count")])
 
 
-def duration_sums(pairs: DataFrame) -> DataFrame:
+def duration_sums(durations: DataFrame) -> DataFrame:
     """Per segment state: summed dispatch and segment seconds and the segment count."""
-    return _sums(pairs, ["state"]).select(
+    return _sums(durations, ["state"]).select(
         "state", (F.col("dispatch_sum_us").cast("double") / _US).alias("dispatch_sum_s"),
         (F.col("segment_sum_us").cast("double") / _US).alias("segment_sum_s"), "state_count")
 
@@ -82,14 +101,14 @@ def _metrics(sums: DataFrame, keys) -> DataFrame:
     return out.withColumn("transport_s", F.col("trip_s") - F.col("response_s"))
 
 
-def response_times(pairs: DataFrame) -> DataFrame:
+def response_times(durations: DataFrame) -> DataFrame:
     """Mean dispatch, response, trip and transport seconds, weighted by segment rows."""
-    return _metrics(_sums(pairs, ["state"]), [])
+    return _metrics(_sums(durations, ["state"]), [])
 
 
-def daily_response_times(pairs: DataFrame) -> DataFrame:
+def daily_response_times(durations: DataFrame) -> DataFrame:
     """The four means per UTC day of the incident's report time."""
-    return (_metrics(_sums(pairs, ["incident_day", "state"]), ["incident_day"])
+    return (_metrics(_sums(durations, ["incident_day", "state"]), ["incident_day"])
             .withColumnRenamed("incident_day", "day"))
 
 

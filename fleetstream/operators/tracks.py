@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.functions.columns import json_object
 from fleetstream.functions.names import RETURNING_STATES
 
 
@@ -70,7 +71,7 @@ def unit_headings(trails: DataFrame, stride: int = 100) -> DataFrame:
 def latest_unit_snapshot(raw: DataFrame) -> DataFrame:
     """Newest message per integer unit key with a JSON-object body, as a relay forwards it."""
     key_ok = F.col("msg_key").rlike(r"^-?[0-9]+$") & F.col("msg_key").try_cast("long").isNotNull()
-    body_ok = F.col("msg_value").rlike(r"^\s*\{") & F.try_parse_json("msg_value").isNotNull()
+    body_ok = json_object(F.col("msg_value")).isNotNull()
     valid = raw.filter(key_ok & body_ok).select(F.col("msg_key").cast("long").alias("unit_id"),
                                                 "msg_offset", "msg_value")
     latest = F.max_by(F.struct("msg_offset", "msg_value"), F.col("msg_offset"))

@@ -165,28 +165,29 @@ def incident_current(spark: SparkSession, root: str) -> DataFrame:
     return RS.incident_current(incident_versions(spark, root))
 
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return RS.incident_segment_pairs(RS.incident_current(incident_versions(spark, root)), segments(spark, root))
+def _durations(spark: SparkSession, root: str) -> DataFrame:
+    return RS.incident_durations(RS.incident_current(incident_versions(spark, root)), segments(spark, root))
 
 
 def incident_segment_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Transported incidents with every segment of the same patient."""
-    return _pairs(spark, root).drop("dispatch_us", "segment_us", "incident_day")
+    incidents = RS.incident_current(incident_versions(spark, root))
+    return RS.incident_segment_pairs(incidents, segments(spark, root)).drop("dispatch_us", "segment_us", "incident_day")
 
 
 def duration_sums(spark: SparkSession, root: str) -> DataFrame:
     """Dispatch and segment duration sums per segment state."""
-    return RS.duration_sums(_pairs(spark, root))
+    return RS.duration_sums(_durations(spark, root))
 
 
 def response_times(spark: SparkSession, root: str) -> DataFrame:
     """Mean dispatch, response, trip and transport seconds."""
-    return RS.response_times(_pairs(spark, root))
+    return RS.response_times(_durations(spark, root))
 
 
 def daily_response_times(spark: SparkSession, root: str) -> DataFrame:
     """The four response means per incident day."""
-    return RS.daily_response_times(_pairs(spark, root))
+    return RS.daily_response_times(_durations(spark, root))
 
 
 def response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -16,16 +16,29 @@ from fleetstream.operators import lifecycle as LC
 from fleetstream.operators import response as RS
 from fleetstream.plans import city as CITY
 from fleetstream.sources import ingest as IN
-from fleetstream.sources.tables import append_by_batch, upsert_by_batch
+from fleetstream.sources.tables import append_by_batch, current_rows, merge_by_batch, read_batches
 from fleetstream.session import scratch_path
 from fleetstream.sources.topics import read_topic
 
-FLEET_TABLES = ["ambulance_trip_segment", "ambulance_data", "hospital", "incident"]
+#: Appended tables, and tables that hold the current row of each id.
+APPENDED = {
+    "ambulance_trip_segment": "time timestamp, trip_id string, ambulance_id bigint, state string, patient bigint, "
+                              "seq bigint, ord int",
+    "ambulance_data": "time timestamp, ambulance_id bigint, speed double, x double, y double, seq bigint, "
+                      "track_time timestamp",
+}
+CURRENT = {
+    "hospital": "id string, x double, y double, ambulances int",
+    "incident": "id string, time timestamp, enroute_time timestamp, citizen_id bigint, building_id bigint, "
+                "priority int, in_ambulance boolean, x double, y double",
+}
+FLEET_TABLES = [*APPENDED, *CURRENT]
 
 
-def _counts(spark: SparkSession, out: str, names) -> DataFrame:
-    rows = [(name, spark.read.parquet(os.path.join(out, name)).count()) for name in names]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+def fleet_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One of the four fleet tables below ``out``; empty if nothing was written."""
+    read, schema = (read_batches, APPENDED[name]) if name in APPENDED else (current_rows, CURRENT[name])
+    return read(spark, os.path.join(out, name), schema)
 
 
 def run_fleet_tables(spark: SparkSession, root: str, out: str, batch_id: int = 0) -> DataFrame:
@@ -33,7 +46,7 @@ def run_fleet_tables(spark: SparkSession, root: str, out: str, batch_id: int = 0
 
     Rejected messages of every topic go to ``quarantine``. Segments and
     readings are appended by batch and event date; hospitals and incidents
-    are upserted by id through a change log. Rerunning a batch id leaves
+    are merged by id. Rerunning a batch id leaves
     every table unchanged.
     """
     units = IN.ingest_unit_readings(read_topic(spark, root, "unit_feed"), dedupe=False)
@@ -54,11 +67,10 @@ def run_fleet_tables(spark: SparkSession, root: str, out: str, batch_id: int = 0
     append_by_batch(data, os.path.join(out, "ambulance_data"), batch_id, "time")
 
     versions = LC.facility_changes(facilities.accepted, beats)
-    upsert_by_batch(versions, os.path.join(out, "hospital_log"), os.path.join(out, "hospital"), batch_id,
-                    lambda log: FL.facility_current(log.drop("batch_id")))
-    upsert_by_batch(incidents.accepted, os.path.join(out, "incident_log"), os.path.join(out, "incident"),
-                    batch_id, lambda log: RS.incident_current(log.drop("batch_id")))
-    return _counts(spark, out, FLEET_TABLES)
+    merge_by_batch(versions, os.path.join(out, "hospital"), batch_id, "id", ["ts", "seq", "is_stale"])
+    merge_by_batch(incidents.accepted, os.path.join(out, "incident"), batch_id, "id", ["seq"])
+    rows = [(name, fleet_table(spark, out, name).count()) for name in FLEET_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def run_spectrum_table(spark: SparkSession, root: str, out: str, mode: str = "first") -> DataFrame:
@@ -66,7 +78,8 @@ def run_spectrum_table(spark: SparkSession, root: str, out: str, mode: str = "fi
     city = IN.ingest_city_metrics(read_topic(spark, root, "city_feed"))
     city.rejects.write.mode("overwrite").parquet(os.path.join(out, "city_quarantine"))
     CITY.death_spectrum(spark, root, mode).write.mode("overwrite").parquet(os.path.join(out, "death_spectrum"))
-    return _counts(spark, out, ["death_spectrum"])
+    rows = spark.read.parquet(os.path.join(out, "death_spectrum")).count()
+    return spark.createDataFrame([("death_spectrum", rows)], "table_name string, rows bigint")
 
 
 def fleet_tables_job(spark: SparkSession, root: str) -> DataFrame:
@@ -88,13 +101,12 @@ def dashboard_numbers(spark: SparkSession, tables: str) -> DataFrame:
     availability, the fleet total, and the four response-time means (null day).
     Calling this on a timer is the dashboard refresh.
     """
-    segs = (spark.read.parquet(os.path.join(tables, "ambulance_trip_segment"))
-            .withColumnRenamed("ambulance_id", "unit_id"))
-    incidents = spark.read.parquet(os.path.join(tables, "incident"))
-    size = FL.fleet_size(spark.read.parquet(os.path.join(tables, "hospital")))
+    segs = fleet_table(spark, tables, "ambulance_trip_segment").withColumnRenamed("ambulance_id", "unit_id")
+    incidents = fleet_table(spark, tables, "incident")
+    size = FL.fleet_size(fleet_table(spark, tables, "hospital"))
     grid = FL.daily_state_grid(segs)
     indicators = FL.current_indicators(grid, FL.fleet_availability(grid, size), size)
-    times = RS.response_times(RS.incident_segment_pairs(incidents, segs))
+    times = RS.response_times(RS.incident_durations(incidents, segs))
     names = ["dispatch_s", "response_s", "trip_s", "transport_s"]
     rows = times.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in names])).alias("r"))

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.functions.columns import entity_id, parse_instant, reason_label, \
+from fleetstream.functions.columns import entity_id, json_object, parse_instant, reason_label, \
     vehicle_categories, vehicle_flags
 from fleetstream.functions.names import UNIT_STATES
 
@@ -108,7 +108,7 @@ def _typed(name: str, kind: str):
 
 
 def _parse_body(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Parse each body once into ``_v`` (null unless a JSON object).
+    """Parse each body once into ``_v`` (null unless the whole text is one JSON object).
 
     The parse sits in a generator so that filters on the checks below are not
     pushed beneath it, which would re-parse the body once per check.
@@ -116,9 +116,7 @@ def _parse_body(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     # Constraint inference over the wide check projections below costs
     # minutes of planning per query and yields no useful filter.
     df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    body = F.col(value_col)
-    parsed = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body))
-    return df.select("*", F.explode(F.array(parsed)).alias("_v"))
+    return df.select("*", F.explode(F.array(json_object(F.col(value_col)))).alias("_v"))
 
 
 def _first_reason(checks) -> Column:
@@ -169,7 +167,7 @@ def _strict(raw: DataFrame, table: str, fields, out_columns, state_field: str |
     if state_field:
         state = F.col(f"_r_{state_field}")
         state_ok = (F.col(f"_t_{state_field}") == "STRING") & state.isin(*UNIT_STATES)
-        state_bad = ~state_ok
+        state_bad = ~F.coalesce(state_ok, F.lit(False))
         cols[f"_f_{state_field}"] = F.when(state_ok, state)
     reason = _first_reason([
         ("bad_key", ~key_ok),
@@ -315,7 +313,7 @@ def ingest_vehicles(raw: DataFrame, dedupe: bool = True) -> Ingested:
     ``service`` is the last part of the topic name; ``capacity`` is the
     load size garbage trucks report, 0 when absent.
     """
-    kinds = {"Speed": "float", "PositionEastward": "float", "PositionNorthward": "float",
+    kinds = {"Speed": "double", "PositionEastward": "double", "PositionNorthward": "double",
              "Source": "int", "Target": "int", "TransferSize": "int", "VehicleCategory": "bigint",
              "Flags": "bigint"}
     df, v, ts, reason = _lenient_base(raw, kinds)
@@ -328,8 +326,8 @@ def ingest_vehicles(raw: DataFrame, dedupe: bool = True) -> Ingested:
     out = [F.col("msg_offset").alias("seq"),
            F.element_at(F.split(F.col("msg_topic"), r"\."), -1).alias("service"),
            _json_key().alias("vehicle_id"), ts.alias("ts"),
-           field("Speed", "float").alias("speed"), field("PositionEastward", "float").alias("x"),
-           field("PositionNorthward", "float").alias("z"), field("Source", "int").alias("source"),
+           field("Speed", "double").alias("speed"), field("PositionEastward", "double").alias("x"),
+           field("PositionNorthward", "double").alias("z"), field("Source", "int").alias("source"),
            field("Target", "int").alias("target"),
            F.coalesce(field("TransferSize", "int"), F.lit(0)).alias("capacity"),
            F.when(category.isNotNull(), vehicle_categories(category)).alias("categories"),
@@ -342,10 +340,11 @@ CITY_METRICS = {"deaths": "Deaths", "births": "Births", "population": "Populatio
 
 
 def _count_value(name: str):
-    """A count field as a long: a JSON integer, or text holding one."""
+    """A count field as a long: a JSON number, cut to its whole part, or text holding an integer."""
     t = F.col(f"_t_{name}")
     text = F.col(f"_r_{name}")
     value = (F.when(_is_integral(t), text.try_cast("long"))
+             .when(_is_number(t), text.try_cast("double").try_cast("long"))
              .when((t == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("long")))
     return value, t
 
@@ -353,7 +352,7 @@ def _count_value(name: str):
 def ingest_city_metrics(raw: DataFrame, dedupe: bool = True) -> Ingested:
     """City messages to the death series: seq, ts, deaths.
 
-    A message is kept when its ``Deaths`` is a whole number or text holding one.
+    A message is kept when its ``Deaths`` is a number or text holding an integer.
     """
     df, v, ts, reason = _lenient_base(raw, {"Deaths": "string"})
     deaths, t = _count_value("Deaths")

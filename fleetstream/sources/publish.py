@@ -51,8 +51,8 @@ def publish_vehicles(readings: DataFrame, buildings: DataFrame,
         F.col("building_id").alias("_owner"), F.col("service").alias("_service"))
     joined = readings.join(owners, readings["owner"].cast("long") == owners["_owner"])
     body = F.struct(
-        iso_instant_trimmed(F.col("ts")).alias("Timestamp"), F.col("speed").cast("float").alias("Speed"),
-        F.col("x").cast("float").alias("PositionEastward"), F.col("z").cast("float").alias("PositionNorthward"),
+        iso_instant_trimmed(F.col("ts")).alias("Timestamp"), F.col("speed").alias("Speed"),
+        F.col("x").alias("PositionEastward"), F.col("z").alias("PositionNorthward"),
         F.col("source").alias("Source"), F.col("target").alias("Target"),
         F.col("category").alias("VehicleCategory"), F.col("flags").alias("Flags"))
     return joined.select("vehicle_id", "ts", F.concat(F.lit(VEHICLE_TOPIC_PREFIX), F.col("_service")).alias("topic"),

@@ -1,38 +1,64 @@
 """Table sinks that stay correct when a batch is written again.
 
-* Append tables (segments, readings) are partitioned by ``batch_id`` and
-  event ``date`` and written with dynamic partition overwrite, so replaying
-  a batch replaces exactly its own partitions.
-* Current-value tables (hospitals, incidents) keep a change log partitioned
-  by ``batch_id``; the current table is the latest version per id over the
-  log, rewritten after each batch. Replaying a batch rewrites the same log
-  partition and yields the same current table.
+* Appended tables (segments, readings) have one folder per batch. Writing a batch again
+  replaces all of its rows, also on dates that it no longer has.
+* Current-value tables (hospitals, incidents) have one version per batch: the version before
+  it with the batch merged in. The last version is only left behind once the next is written, so a
+  failure on the way loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_by_batch(df: DataFrame, path: str, batch_id: int, date_col: str | None) -> None:
-    """Append rows for one batch; rerunning the batch replaces its partitions."""
-    out = df.withColumn("batch_id", F.lit(int(batch_id)))
-    parts = ["batch_id"]
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batches completely written to a table, on any storage that Spark reaches."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    done = [f.getPath() for f in files.listStatus(folder)
+            if f.getPath().getName().startswith("batch_id=")
+            and files.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    return sorted(int(p.getName().split("=")[1]) for p in done)
+
+
+def append_by_batch(df: DataFrame, path: str, batch_id: int, date_col: str | None = None) -> None:
+    """Write the rows of one batch in place of those it had before.
+
+    With ``date_col`` the rows are grouped by date first, so that a date gets few files; Spark
+    splits dates that are large.
+    """
     if date_col:
-        out = out.withColumn("date", F.to_date(date_col))
-        parts.append("date")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+        df = df.withColumn("date", F.to_date(date_col)).hint("rebalance", "date")
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy("date") if date_col else writer).parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def upsert_by_batch(versions: DataFrame, log_path: str, table_path: str, batch_id: int,
-                    current_fn) -> None:
-    """Log one batch of versions, then rewrite the current table from the whole log.
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of an appended table, which may have none."""
+    return spark.read.schema(schema).parquet(path) if batch_ids(spark, path) else spark.createDataFrame([], schema)
 
-    ``current_fn`` reduces the log to one row per id (last write wins).
+
+def merge_by_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: list[str]) -> None:
+    """Merge a batch into a current-value table: per ``key`` the row that is last by ``order`` stays.
+
+    The row wins as a whole, nulls included. Merging a batch again gives the same version.
     """
-    append_by_batch(versions, log_path, batch_id, None)
-    spark = versions.sparkSession
-    log = spark.read.parquet(log_path)
-    current_fn(log).write.mode("overwrite").parquet(table_path)
+    spark = rows.sparkSession
+    before = [b for b in batch_ids(spark, path) if b < batch_id]
+    if before:
+        old = spark.read.schema(rows.schema).parquet(f"{path}/batch_id={before[-1]}")
+        rows = old.unionByName(rows)
+    last = F.max_by(F.struct(*rows.columns), F.struct(*order))
+    rows.groupBy(key).agg(last.alias("_last")).select("_last.*").write.mode("overwrite").parquet(
+        f"{path}/batch_id={int(batch_id)}")
+
+
+def current_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest version of a current-value table."""
+    done = batch_ids(spark, path)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={done[-1]}") if done else spark.createDataFrame([], schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TOPIC_COLUMNS = ["msg_offset", "msg_key", "msg_value", "msg_ts"]
 
@@ -44,21 +45,21 @@ def register_views(spark: SparkSession, root: str, names) -> None:
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
-def stage_topic_files(messages: DataFrame, path: str, files: int) -> None:
-    """Lay a topic dump out as ``files`` parquet files of consecutive offset ranges.
+def stage_topic_files(messages: DataFrame, path: str, steps: int, rows_per_file: int = 2_000_000) -> int:
+    """Lay a topic dump out in ``steps`` consecutive offset ranges; return the files of each range.
 
-    Ranges are written one after another, so file modification times follow
-    offset order and a file-source stream over the folder delivers the topic
-    in offset order, a few files per micro-batch.
+    Ranges are written one after another, so file modification times follow offset order
+    and a file-source stream that takes this many files per micro-batch delivers the topic in
+    offset order. Each range is written in parallel, by as many tasks as it needs files.
     """
-    from pyspark.sql import functions as F
-
-    bounds = messages.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).first()
+    bounds = messages.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"), F.count("*").alias("n")).first()
     if bounds["lo"] is None:
         messages.limit(0).write.mode("error").parquet(path)
-        return
+        return 1
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, -(-(hi - lo + 1) // files))
+    step = -(-(hi - lo + 1) // steps)
+    files = -(-bounds["n"] // (steps * rows_per_file))
     for start in range(lo, hi + 1, step):
         part = messages.filter((F.col("msg_offset") >= start) & (F.col("msg_offset") < start + step))
-        part.coalesce(1).sortWithinPartitions("msg_offset").write.mode("append").parquet(path)
+        part.repartitionByRange(files, "msg_offset").sortWithinPartitions("msg_offset").write.mode("append").parquet(path)
+    return files

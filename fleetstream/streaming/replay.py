@@ -13,12 +13,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.operators.response import incident_current
 from fleetstream.operators.tracks import latest_unit_snapshot
 from fleetstream.session import scratch_path
 from fleetstream.sources import ingest as IN
+from fleetstream.sources.tables import append_by_batch, current_rows, merge_by_batch, read_batches
 from fleetstream.sources.topics import read_topic, stage_topic_files
 
+INCIDENT_SCHEMA = ("id string, time timestamp, enroute_time timestamp, citizen_id bigint, building_id bigint, "
+                   "priority int, in_ambulance boolean, x double, y double")
 TOPIC_SCHEMA = "msg_offset bigint, msg_key string, msg_value string, msg_ts timestamp"
 
 
@@ -37,56 +39,58 @@ def batch_folder_sink(out: str, transform):
 
 def run_with_restart(stream: DataFrame, sink, checkpoint: str, stop_after: int = 2,
                      poll_seconds: float = 0.2) -> None:
-    """Run until ``stop_after`` batches are done, stop, then resume from the checkpoint to the end."""
+    """Run until ``stop_after`` batches are done or no input is left, stop, then resume from the checkpoint."""
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(processingTime="0 seconds").start())
     while query.isActive:
         done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= stop_after:
+        waiting = query.lastProgress is not None and not query.status["isDataAvailable"] and not query.status["isTriggerActive"]
+        if len(done) >= stop_after or waiting:
             break
         time.sleep(poll_seconds)
     query.stop()
+    if query.exception() is not None:
+        raise query.exception()
     resumed = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
     resumed.awaitTermination()
 
 
-def _staged(spark: SparkSession, root: str, topic: str, files: int) -> str:
+def _staged(spark: SparkSession, root: str, topic: str, steps: int) -> DataFrame:
     folder = scratch_path(spark, f"{topic}-topic")
-    stage_topic_files(read_topic(spark, root, topic), folder, files)
-    return folder
+    return topic_stream(spark, folder, stage_topic_files(read_topic(spark, root, topic), folder, steps))
 
 
 def topic_replay_restart(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
     """Replay the unit topic as a stream, stop after two batches, restart; one row per offset."""
-    folder = _staged(spark, root, "unit_feed", files)
+    stream = _staged(spark, root, "unit_feed", files)
     out = scratch_path(spark, "unit-replay")
-    run_with_restart(topic_stream(spark, folder), batch_folder_sink(out, lambda b: b),
+    run_with_restart(stream, batch_folder_sink(out, lambda b: b),
                      scratch_path(spark, "unit-replay-checkpoint"))
-    return spark.read.parquet(out).drop("batch_id").dropDuplicates(["msg_offset"])
+    return read_batches(spark, out, TOPIC_SCHEMA).dropDuplicates(["msg_offset"])
 
 
 def stream_incident_upsert(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
-    """Stream incident messages; each batch logs its versions; the table is the latest arrival per id."""
-    folder = _staged(spark, root, "incident_feed", files)
-    out = scratch_path(spark, "incident-log")
+    """Stream incident messages; each batch is merged into the table, where the latest arrival per id wins."""
+    stream = _staged(spark, root, "incident_feed", files)
+    table = scratch_path(spark, "incident-table")
     quarantine = scratch_path(spark, "incident-quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingested = IN.ingest_incident_messages(batch)
-        ingested.rejects.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
-        ingested.accepted.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        append_by_batch(ingested.rejects, quarantine, batch_id)
+        merge_by_batch(ingested.accepted, table, batch_id, "id", ["seq"])
 
-    run_with_restart(topic_stream(spark, folder), write, scratch_path(spark, "incident-checkpoint"))
-    return incident_current(spark.read.parquet(out).drop("batch_id"))
+    run_with_restart(stream, write, scratch_path(spark, "incident-checkpoint"))
+    return current_rows(spark, table, INCIDENT_SCHEMA)
 
 
 def stream_latest_snapshot(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
     """Relay the newest valid message per unit from each batch; the last relayed row per unit wins."""
-    folder = _staged(spark, root, "unit_feed", files)
+    stream = _staged(spark, root, "unit_feed", files)
     out = scratch_path(spark, "snapshot-relay")
-    run_with_restart(topic_stream(spark, folder), batch_folder_sink(out, latest_unit_snapshot),
+    run_with_restart(stream, batch_folder_sink(out, latest_unit_snapshot),
                      scratch_path(spark, "snapshot-checkpoint"))
-    relayed = spark.read.parquet(out)
+    relayed = read_batches(spark, out, "unit_id bigint, msg_offset bigint, msg_value string")
     latest = F.max_by(F.struct("msg_offset", "msg_value"), F.col("msg_offset"))
     return relayed.groupBy("unit_id").agg(latest.alias("l")).select("unit_id", "l.msg_offset", "l.msg_value")

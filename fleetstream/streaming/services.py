@@ -58,10 +58,10 @@ def newest_pairing(log: DataFrame) -> DataFrame:
 def _run_correlation(spark: SparkSession, root: str, files: int) -> DataFrame:
     t_folder = scratch_path(spark, "transfer-topic")
     v_folder = scratch_path(spark, "vehicle-topic")
-    stage_topic_files(read_topic(spark, root, "transfer_feed"), t_folder, files)
-    stage_topic_files(read_topic(spark, root, "vehicle_feed"), v_folder, files)
-    requests = garbage_requests(IN.ingest_transfers(_stream(spark, t_folder, TRANSFER_SCHEMA, 1), dedupe=False).accepted)
-    vehicles = IN.ingest_vehicles(_stream(spark, v_folder, VEHICLE_SCHEMA, 1), dedupe=False).accepted
+    t_files = stage_topic_files(read_topic(spark, root, "transfer_feed"), t_folder, files)
+    v_files = stage_topic_files(read_topic(spark, root, "vehicle_feed"), v_folder, files)
+    requests = garbage_requests(IN.ingest_transfers(_stream(spark, t_folder, TRANSFER_SCHEMA, t_files), dedupe=False).accepted)
+    vehicles = IN.ingest_vehicles(_stream(spark, v_folder, VEHICLE_SCHEMA, v_files), dedupe=False).accepted
     out = scratch_path(spark, "garbage-pairs")
     query = (correlation_stream(requests, vehicles).writeStream
              .foreachBatch(batch_folder_sink(out, lambda b: b))

@@ -10,14 +10,13 @@ under its batch id. Rows later than the watermark are dropped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstream.operators import spectral as SP
 from fleetstream.session import scratch_path
 from fleetstream.sources import ingest as IN
+from fleetstream.sources.tables import append_by_batch, read_batches
 from fleetstream.sources.topics import read_topic, stage_topic_files
 from fleetstream.streaming.replay import TOPIC_SCHEMA
 
@@ -43,13 +42,13 @@ def spectrum_of_closed(batch: DataFrame, mode: str = "first") -> DataFrame:
 def stream_death_spectrum(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
     """Run the spectrum stream over the city topic; returns the spectrum rows written."""
     folder = scratch_path(spark, "city-topic")
-    stage_topic_files(read_topic(spark, root, "city_feed"), folder, files)
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    per_batch = stage_topic_files(read_topic(spark, root, "city_feed"), folder, files)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", per_batch).parquet(folder)
     samples = IN.ingest_city_metrics(stream, dedupe=False).accepted
     out = scratch_path(spark, "death-spectrum-stream")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spectrum_of_closed(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        append_by_batch(spectrum_of_closed(batch), out, batch_id)
 
     query = (closed_windows(samples).writeStream.outputMode("append").foreachBatch(write)
              .option("checkpointLocation", scratch_path(spark, "death-spectrum-checkpoint"))
@@ -57,7 +56,4 @@ def stream_death_spectrum(spark: SparkSession, root: str, files: int = 8) -> Dat
     query.awaitTermination()
     schema = ("window_start timestamp, k int, freq_per_day double, re double, im double, n int, "
               "period_days double")
-    try:
-        return spark.read.parquet(out).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_batches(spark, out, schema)

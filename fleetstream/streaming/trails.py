@@ -12,14 +12,13 @@ batch id, so a replayed batch rewrites the same version.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstream.functions.names import RETURNING_STATES
 from fleetstream.session import scratch_path
 from fleetstream.sources import ingest as IN
+from fleetstream.sources.tables import append_by_batch, batch_ids, current_rows
 from fleetstream.sources.topics import read_topic, stage_topic_files
 from fleetstream.streaming.replay import TOPIC_SCHEMA, run_with_restart
 
@@ -57,21 +56,17 @@ def trails_of(state: DataFrame) -> DataFrame:
 def stream_live_trails(spark: SparkSession, root: str, files: int = 8, delay: str = "48 hours") -> DataFrame:
     """Stream unit readings, keep trail state per batch, stop and restart once; the final trails."""
     folder = scratch_path(spark, "unit-topic")
-    stage_topic_files(read_topic(spark, root, "unit_feed"), folder, files)
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    per_batch = stage_topic_files(read_topic(spark, root, "unit_feed"), folder, files)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", per_batch).parquet(folder)
     readings = (IN.ingest_unit_readings(stream, dedupe=False).accepted
                 .withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"]))
     states = scratch_path(spark, "trail-state")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = os.path.join(states, f"batch_id={batch_id - 1}")
-        state = (spark.read.parquet(prev) if batch_id > 0 and os.path.exists(prev)
+        before = [b for b in batch_ids(spark, states) if b < batch_id]
+        state = (spark.read.schema(STATE_SCHEMA).parquet(f"{states}/batch_id={before[-1]}") if before
                  else spark.createDataFrame([], STATE_SCHEMA))
-        merged = merge_trail_state(state, _as_state_rows(batch))
-        merged.write.mode("overwrite").parquet(os.path.join(states, f"batch_id={batch_id}"))
+        append_by_batch(merge_trail_state(state, _as_state_rows(batch)), states, batch_id)
 
     run_with_restart(readings, write, scratch_path(spark, "trail-checkpoint"))
-    versions = sorted(int(d.split("=")[1]) for d in os.listdir(states) if d.startswith("batch_id="))
-    if not versions:
-        return trails_of(spark.createDataFrame([], STATE_SCHEMA))
-    return trails_of(spark.read.parquet(os.path.join(states, f"batch_id={versions[-1]}")))
+    return trails_of(current_rows(spark, states, STATE_SCHEMA))

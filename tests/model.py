@@ -1,124 +1,83 @@
-"""Row-by-row reference model of the tracker, used to check the batch forms.
+"""Plain restatement of the tracking rules for small inputs, to compare the Spark forms with.
 
-It replays each unit's readings merged with every heartbeat in event order
-and applies the rules one message at a time, the way a streaming tracker
-would. It is slow and only meant for small test inputs.
+A key's readings are cut into lifetimes, each lifetime into trips, and a trip's segments are
+read off its states.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
-
-RETURNING = {"RETURN_FULL", "RETURN_EMPTY"}
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+from itertools import pairwise
 
 
 def to_micros(ts: datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    delta = ts - EPOCH
+    delta = ts.replace(tzinfo=timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def _events(readings, heartbeats):
-    out = []
-    for r in readings:
-        us = to_micros(r["ts"])
-        out.append(((us // 1000, 0, us, r["seq"]), "r", r))
-    for h in heartbeats:
-        us = to_micros(h["ts"])
-        out.append(((us // 1000, 1, h["seq"], 0), "h", h))
-    out.sort(key=lambda e: e[0])
-    return out
-
-
-def model_staleness(key_readings, heartbeats):
-    """Yield (event, lifetime_before, tombstone_or_None) for one key's readings."""
-    last_seen = None
-    lifetime = 0
-    for (order, kind, row) in _events(key_readings, heartbeats):
-        if kind == "r":
-            last_seen = order[0]
-            yield "r", row, lifetime, None
-        elif last_seen is not None and order[0] - last_seen > row["timeout_ms"]:
-            tomb = {"lifetime": lifetime, "ts_ms": order[0], "last_seen_ms": last_seen}
-            last_seen = None
-            lifetime += 1
-            yield "t", row, lifetime - 1, tomb
-
-
-def model_trips(unit_readings, heartbeats):
+def millis(row: dict) -> int:
+    return to_micros(row["ts"]) // 1000
+
+
+def lifetimes(readings: list[dict], heartbeats: list[dict]) -> list[tuple[list[dict], int | None]]:
+    """Readings between silences, each with the time of the heartbeat that noticed the silence, if any."""
+    rows = sorted(readings, key=lambda r: (to_micros(r["ts"]), r["seq"]))
+    beats = sorted((millis(h), h["seq"], h["timeout_ms"]) for h in heartbeats)
+    found: list[tuple[list[dict], int | None]] = []
+    current: list[dict] = []
+    for row, following in pairwise([*rows, None]):
+        current.append(row)
+        noticed = next((at for at, _, timeout in beats if at - millis(row) > timeout), None)
+        silent = noticed is not None and (following is None or noticed < millis(following))
+        if silent or following is None:
+            found.append((current, noticed if silent else None))
+            current = []
+    return found
+
+
+def trips_of(lifetime: list[dict]) -> list[tuple[int, list[dict]]]:
+    """Trips of one lifetime as (patient, readings); readings before the first known patient belong to none."""
+    known = [i for i, r in enumerate(lifetime) if len(r["patients"] or []) == 1]
+    rows = lifetime[known[0]:] if known else []
+    starts = [i for i, r in enumerate(rows)
+              if i == 0 or r["state"] == "EMERGENCY" != rows[i - 1]["state"]]
+    trips: list[tuple[int, list[dict]]] = []
+    for start, stop in pairwise([*starts, len(rows)]):
+        own = rows[start]["patients"] or []
+        trips.append((own[0] if len(own) == 1 else trips[-1][0], rows[start:stop]))
+    return trips
+
+
+def model_trips(readings: list[dict], heartbeats: list[dict]) -> tuple[list[dict], list[dict], list[dict]]:
     """Tombstones, segments and tracked readings of one unit."""
-    tombs, segs, tracked = [], [], []
-    trip = None
-    cached_state = None
-    arriving = None
-    track_time = None
-    last_seq = None
-
-    def terminal():
-        if cached_state in RETURNING and arriving:
-            return "DESTROYED"
-        return "STALE"
-
-    for kind, row, lifetime, tomb in model_staleness(unit_readings, heartbeats):
-        if kind == "t":
-            tombs.append(tomb)
-            if trip is not None:
-                segs.append({"seq": last_seq, "ord": 2, "time_ms": tomb["ts_ms"], "start_ms": trip["start"],
-                             "patient": trip["patient"], "state": terminal()})
-                trip = None
-                cached_state = arriving = track_time = None
-            continue
-        ms = to_micros(row["ts"]) // 1000
-        patients = row["patients"] or []
-        if len(patients) == 1:
-            patient = patients[0]
-        elif trip is not None:
-            patient = trip["patient"]
-        else:
-            continue
-        state = row["state"]
-        if trip is None:
-            trip = {"start": ms, "patient": patient}
-            segs.append({"seq": row["seq"], "ord": 1, "time_ms": ms, "start_ms": ms, "patient": patient,
-                         "state": state})
-            track_time = row["ts"]
-        elif cached_state != state:
-            if state == "EMERGENCY":
-                segs.append({"seq": row["seq"], "ord": 0, "time_ms": ms, "start_ms": trip["start"],
-                             "patient": trip["patient"], "state": terminal()})
-                trip = {"start": ms, "patient": patient}
-                segs.append({"seq": row["seq"], "ord": 1, "time_ms": ms, "start_ms": ms, "patient": patient,
-                             "state": state})
-            else:
-                segs.append({"seq": row["seq"], "ord": 1, "time_ms": ms, "start_ms": trip["start"],
-                             "patient": trip["patient"], "state": state})
-        tracked.append({"seq": row["seq"], "track_time": track_time, "lifetime": lifetime})
-        cached_state = state
-        arriving = row["arriving"]
-        last_seq = row["seq"]
-    return tombs, segs, tracked
-
-
-def model_facility(readings, heartbeats):
-    """Emitted versions of one facility: (seq, is_stale, track_ts, ts_ms_or_ts, ambulances, x, z)."""
-    out = []
-    cached = None
-    last_seq = None
-    for kind, row, lifetime, tomb in model_staleness(readings, heartbeats):
-        if kind == "t":
-            if cached is not None:
-                out.append({"seq": last_seq, "is_stale": True, "track_ts": cached["track_ts"],
-                            "ts_ms": tomb["ts_ms"], "ambulances": 0, "x": 0.0, "y": 0.0})
-                cached = None
-            continue
-        last_seq = row["seq"]
-        values = (row["ambulances"], int(row["x"]), int(row["z"]))
-        if cached is None or cached["values"] != values:
-            track_ts = row["ts"] if cached is None else cached["track_ts"]
-            cached = {"values": values, "track_ts": track_ts}
-            out.append({"seq": row["seq"], "is_stale": False, "track_ts": track_ts,
-                        "ts_ms": to_micros(row["ts"]) // 1000, "ambulances": row["ambulances"],
-                        "x": row["x"], "y": row["z"]})
-    return out
+    tombs, segments, tracked = [], [], []
+    for number, (lifetime, noticed) in enumerate(lifetimes(readings, heartbeats)):
+        if noticed is not None:
+            tombs.append({"lifetime": number, "ts_ms": noticed, "last_seen_ms": millis(lifetime[-1])})
+        trips = trips_of(lifetime)
+        for place, (patient, rows) in enumerate(trips):
+            changes = [r for i, r in enumerate(rows) if i == 0 or r["state"] != rows[i - 1]["state"]]
+            ends = [(r["seq"], 1, millis(r), r["state"]) for r in changes]
+            last = rows[-1]
+            over = "DESTROYED" if last["arriving"] and last["state"].startswith("RETURN_") else "STALE"
+            if place + 1 < len(trips):
+                successor = trips[place + 1][1][0]
+                ends.append((successor["seq"], 0, millis(successor), over))
+            elif noticed is not None:
+                ends.append((last["seq"], 2, noticed, over))
+            segments += [{"seq": seq, "ord": order, "time_ms": at, "state": state, "patient": patient,
+                          "start_ms": millis(rows[0])} for seq, order, at, state in ends]
+            tracked += [{"seq": r["seq"], "track_time": rows[0]["ts"], "lifetime": number} for r in rows]
+    return tombs, segments, tracked
+
+
+def model_facility(readings: list[dict], heartbeats: list[dict]) -> list[dict]:
+    """Versions of one hospital: its first reading, those that differ from the one before, and silences."""
+    versions = []
+    for lifetime, noticed in lifetimes(readings, heartbeats):
+        seen = [(r["ambulances"], int(r["x"]), int(r["z"])) for r in lifetime]
+        versions += [{"seq": r["seq"], "is_stale": False, "ts_ms": millis(r), "ambulances": r["ambulances"]}
+                     for i, r in enumerate(lifetime) if i == 0 or seen[i] != seen[i - 1]]
+        if noticed is not None:
+            versions.append({"seq": lifetime[-1]["seq"], "is_stale": True, "ts_ms": noticed, "ambulances": 0})
+    return versions

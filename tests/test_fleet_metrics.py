@@ -22,14 +22,21 @@ def _incidents(spark, rows):
 def test_golden_response_times(spark):
     frame = LC.track_trips(readings(spark, G1_READINGS), heartbeats(spark, G1_BEATS))
     incidents = _incidents(spark, [(7, 0, 10, True), (9, 6, 10, True), (11, 0, 39, True), (12, 0, None, False)])
-    pairs = RS.incident_segment_pairs(RS.incident_current(incidents), LC.segments_of(frame))
-    r = RS.response_times(pairs).first()
+    durations = RS.incident_durations(RS.incident_current(incidents), LC.segments_of(frame))
+    r = RS.response_times(durations).first()
     assert abs(r.dispatch_s - 11 * 60) < 1e-6
     assert abs(r.response_s - 20 * 60) < 1e-6
     assert abs(r.trip_s - 120 * 60) < 1e-6
     assert abs(r.transport_s - 100 * 60) < 1e-6
-    sums = {x.state: x for x in RS.duration_sums(pairs).collect()}
+    sums = {x.state: x for x in RS.duration_sums(durations).collect()}
     assert sums[None].state_count == 0 and sums[None].dispatch_sum_s == 39 * 60
+    pairs = RS.incident_segment_pairs(RS.incident_current(incidents), LC.segments_of(frame)).collect()
+    for state, total in sums.items():
+        same = [p for p in pairs if p.state == state]
+        assert abs(sum(p.dispatch_s or 0 for p in same) - (total.dispatch_sum_s or 0)) < 1e-6
+        assert abs(sum(p.segment_s or 0 for p in same) - (total.segment_sum_s or 0)) < 1e-6
+    day = RS.daily_response_times(durations).first()
+    assert (day.day.isoformat(), day.dispatch_s) == ("2024-01-01", r.dispatch_s)
 
 
 def test_incident_upsert_latest_arrival_wins(spark):

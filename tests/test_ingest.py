@@ -20,6 +20,11 @@ UNIT_CASES = [
     ("1", GOOD.replace('"EMERGENCY"', '"emergency"'), "bad_state"),
     ("1", GOOD.replace('"EMERGENCY"', 'null'), "bad_state"),
     ("1", GOOD.replace('"EMERGENCY"', '"PARKED"'), "bad_state"),
+    ("1", GOOD.replace('"state":"EMERGENCY",', ''), "bad_state"),
+    ("1", GOOD + " trailing", "bad_json"),
+    ("1", GOOD + GOOD, "bad_json"),
+    ("1", GOOD + "," + GOOD, "bad_json"),
+    ("1", GOOD.replace('{', '{"speed":1.5,'), "bad_json"),
     ("1", GOOD.replace('52.458', '"52.458"'), "bad_type"),
     ("1", GOOD.replace('[224]', '"224"'), "bad_type"),
     ("1", GOOD.replace('"timestamp":"2032-01-01T00:37:43.5402410Z",', ''), "missing_field"),
@@ -40,7 +45,7 @@ def test_unit_reject_reasons(spark):
     r0 = accepted[0]
     assert r0.ts == datetime(2032, 1, 1, 0, 37, 43, 540241) and r0.patients == [224]
     assert r0.speed == float.__float__(__import__("numpy").float32(52.458).item())
-    defaults = accepted[13]
+    defaults = accepted[18]
     assert defaults.arriving is False and defaults.patients == []
 
 
@@ -69,9 +74,11 @@ def test_city_deaths_accept_quoted_numbers(spark):
     rows = [(0, '{"Key":0}', '{"Timestamp":"2032-01-01T00:00:30.27674Z","Deaths":25}', T),
             (1, '{"Key":0}', '{"Timestamp":"2032-01-01T03:00:00Z","Deaths":"17"}', T),
             (2, '{"Key":0}', '{"Timestamp":"2032-01-01T06:00:00Z"}', T),
-            (3, '{"Key":0}', '{"Timestamp":"2032-01-01T06:00:00Z","Deaths":"many"}', T)]
+            (3, '{"Key":0}', '{"Timestamp":"2032-01-01T06:00:00Z","Deaths":"many"}', T),
+            (4, '{"Key":0}', '{"Timestamp":"2032-01-01T06:00:00Z","Deaths":3.7}', T),
+            (5, '{"Key":0}', '{"Timestamp":"2032-01-01T06:00:00Z","Deaths":1e2}', T)]
     out = IN.ingest_city_metrics(spark.createDataFrame(rows, TOPIC))
-    assert sorted((r.seq, r.deaths) for r in out.accepted.collect()) == [(0, 25), (1, 17)]
+    assert sorted((r.seq, r.deaths) for r in out.accepted.collect()) == [(0, 25), (1, 17), (4, 3), (5, 100)]
     assert {r.seq: r.reason for r in out.rejects.collect()} == {2: "missing_field", 3: "bad_type"}
 
 

@@ -1,11 +1,10 @@
-import os
 import tempfile
 
 from fleetstream.plans import fleet, jobs
 
 
 def _table(spark, out, name):
-    df = spark.read.parquet(os.path.join(out, name))
+    df = jobs.fleet_table(spark, out, name)
     return sorted(map(tuple, df.select(sorted(df.columns)).collect()))
 
 
