@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import services as SV
 from fleetstream.operators import spectral as SP
+from fleetstream.session import cut_lineage, scratch_path
 from fleetstream.sources import ingest as IN
-from fleetstream.sources.publish import publish_transfers, publish_vehicles
+from fleetstream.sources.publish import publish_transfers, publish_vehicles, write_messages
+from fleetstream.sources.tables import keep_ingested
 from fleetstream.sources.topics import read_table, read_topic
 
 
@@ -25,13 +27,15 @@ def city_deaths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """Transfer offers read leniently, reason labelled."""
-    return transfers(spark, root)
+    """Transfer offers read leniently, reason labelled; rejected messages go to a table of their own."""
+    found = IN.ingest_transfers(read_topic(spark, root, "transfer_feed"))
+    return keep_ingested(found, scratch_path(spark, "transfers"))
 
 
 def ingest_vehicles(spark: SparkSession, root: str) -> DataFrame:
-    """Service vehicle messages with decoded category and flag names."""
-    return vehicles(spark, root)
+    """Service vehicle messages with decoded names; rejected messages go to a table of their own."""
+    found = IN.ingest_vehicles(read_topic(spark, root, "vehicle_feed"))
+    return keep_ingested(found, scratch_path(spark, "vehicles"))
 
 
 def ingest_city_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +55,9 @@ def correlate_requests(spark: SparkSession, root: str, width_seconds: int = 60)
 
 
 def service_deficits(spark: SparkSession, root: str, width_seconds: int = 60, threshold: int = 20) -> DataFrame:
-    """Unfulfilled and late garbage requests."""
-    return SV.service_deficits(correlate_requests(spark, root, width_seconds), threshold)
+    """Unfulfilled and late garbage requests, written as one labelled table."""
+    deficits = SV.service_deficits(correlate_requests(spark, root, width_seconds), threshold)
+    return cut_lineage(deficits, "service-deficits")
 
 
 def deficits_daily_by_building(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +87,15 @@ def flatten_offers(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_transfer_messages(spark: SparkSession, root: str) -> DataFrame:
     """Flattened offers as transfer-topic messages."""
-    return publish_transfers(SV.flatten_offers(read_table(spark, root, "offer_blocks")))
+    messages = publish_transfers(SV.flatten_offers(read_table(spark, root, "offer_blocks")))
+    return write_messages(messages, scratch_path(spark, "transfer-messages"))
 
 
 def publish_vehicle_messages(spark: SparkSession, root: str) -> DataFrame:
     """Service vehicle readings as messages routed by service."""
     readings = SV.vehicle_readings_from_samples(read_table(spark, root, "vehicle_samples"), keep_owner=True)
-    return publish_vehicles(readings, read_table(spark, root, "buildings"))
+    messages = publish_vehicles(readings, read_table(spark, root, "buildings"))
+    return write_messages(messages, scratch_path(spark, "vehicle-messages"))
 
 
 def service_vehicles(spark: SparkSession, root: str, service: str = "garbage") -> DataFrame:

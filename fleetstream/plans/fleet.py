@@ -10,8 +10,10 @@ from fleetstream.operators import lifecycle as LC
 from fleetstream.operators import response as RS
 from fleetstream.operators import tracks as TR
 from fleetstream.operators import trips as TP
+from fleetstream.session import scratch_path
 from fleetstream.sources import ingest as IN
-from fleetstream.sources.publish import publish_readings
+from fleetstream.sources.publish import publish_readings, write_messages
+from fleetstream.sources.tables import current_rows, keep_ingested, merge_by_batch
 from fleetstream.sources.topics import read_topic
 
 
@@ -57,18 +59,20 @@ def changes(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 def ingest_unit_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Typed ambulance readings; bad messages are quarantined, not returned."""
-    return readings(spark, root)
+    """Typed ambulance readings, written by date; bad messages go to a quarantine table."""
+    return keep_ingested(unit_input(spark, root), scratch_path(spark, "unit-readings"))
 
 
 def ingest_facility_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Typed hospital readings."""
-    return facility_readings(spark, root)
+    """Typed hospital readings, written by date; bad messages go to a quarantine table."""
+    found = IN.ingest_facility_readings(read_topic(spark, root, "facility_feed"))
+    return keep_ingested(found, scratch_path(spark, "facility-readings"))
 
 
 def ingest_incident_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Incident versions with their entity id."""
-    return incident_versions(spark, root)
+    """Incident versions with their entity id, written by date; bad messages go to a quarantine table."""
+    found = IN.ingest_incident_messages(read_topic(spark, root, "incident_feed"))
+    return keep_ingested(found, scratch_path(spark, "incident-versions"), date_col="time")
 
 
 def ingest_heartbeats(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +95,7 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_readings_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Accepted readings re-published as keyed JSON ambulance messages."""
-    return publish_readings(readings(spark, root))
+    return write_messages(publish_readings(readings(spark, root)), scratch_path(spark, "unit-messages"))
 
 
 # --- staleness and trips ----------------------------------------------------
@@ -146,8 +150,10 @@ def facility_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facility_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current hospital table, last write wins per id."""
-    return FL.facility_current(changes(spark, root))
+    """Hospital table after merging all versions by id; the last one wins."""
+    table = scratch_path(spark, "hospital")
+    merge_by_batch(changes(spark, root), table, 0, "id", ["ts", "seq", "is_stale"])
+    return current_rows(spark, table, "id string, x double, y double, ambulances int")
 
 
 def hospital_capacity_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +167,11 @@ def fleet_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current incident table, latest arrival per id wins."""
-    return RS.incident_current(incident_versions(spark, root))
+    """Incident table after merging all versions by id; the latest arrival wins."""
+    table = scratch_path(spark, "incident")
+    versions = incident_versions(spark, root)
+    merge_by_batch(versions, table, 0, "id", ["seq"])
+    return current_rows(spark, table, versions.drop("seq").schema)
 
 
 def _durations(spark: SparkSession, root: str) -> DataFrame:

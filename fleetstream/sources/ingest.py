@@ -19,6 +19,7 @@ row per ``msg_offset``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions.columns import entity_id, json_object, parse_instant, reason_label, \
     vehicle_categories, vehicle_flags
 from fleetstream.functions.names import UNIT_STATES
+from fleetstream.session import cut_lineage
 
 REJECT_REASONS = ["bad_key", "bad_json", "bad_timestamp", "bad_state", "bad_type",
                   "missing_field"]
@@ -41,6 +43,12 @@ class Ingested:
     """Accepted rows and quarantined messages of one topic."""
     accepted: DataFrame
     rejects: DataFrame
+    classified: DataFrame
+    split: Callable[[DataFrame], Ingested]
+
+    def parsed_once(self) -> Ingested:
+        """The same rows, read from a written table, for jobs that use both sides."""
+        return self.split(cut_lineage(self.classified.drop("_v"), "classified-messages"))
 
 
 def _vtype(v: Column, name: str) -> Column:
@@ -135,7 +143,7 @@ def _split(classified: DataFrame, table: str, columns, dedupe: bool) -> Ingested
     if dedupe:
         accepted = accepted.dropDuplicates(["seq"])
         rejects = rejects.dropDuplicates(["seq"])
-    return Ingested(accepted, rejects)
+    return Ingested(accepted, rejects, classified, lambda rows: _split(rows, table, columns, dedupe))
 
 
 def _strict(raw: DataFrame, table: str, fields, out_columns, state_field: str | None,

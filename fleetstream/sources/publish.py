@@ -66,6 +66,7 @@ def as_topic_dump(messages: DataFrame, offset_col: str = "seq") -> DataFrame:
                            F.current_timestamp().alias("msg_ts"))
 
 
-def write_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write messages as parquet, one folder per topic."""
-    messages.write.mode(mode).partitionBy("topic").parquet(path)
+def write_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Write messages as parquet, one folder per topic, and return what was written."""
+    messages.write.mode("overwrite").partitionBy("topic").parquet(path)
+    return messages.sparkSession.read.schema(messages.schema).parquet(path).select(messages.columns)

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleetstream.sources.ingest import Ingested
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
@@ -38,9 +41,18 @@ def append_by_batch(df: DataFrame, path: str, batch_id: int, date_col: str | Non
     (writer.partitionBy("date") if date_col else writer).parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def keep_ingested(ingested: Ingested, path: str, batch_id: int = 0, date_col: str = "ts") -> DataFrame:
+    """Write accepted rows by date and rejected messages with their reasons; return the accepted table."""
+    once = ingested.parsed_once()
+    append_by_batch(once.rejects, f"{path}/quarantine", batch_id)
+    append_by_batch(once.accepted, f"{path}/accepted", batch_id, date_col)
+    return read_batches(once.accepted.sparkSession, f"{path}/accepted", once.accepted.schema)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """All rows of an appended table, which may have none."""
-    return spark.read.schema(schema).parquet(path) if batch_ids(spark, path) else spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(empty.columns) if batch_ids(spark, path) else empty
 
 
 def merge_by_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: list[str]) -> None:
@@ -58,7 +70,7 @@ def merge_by_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: l
         f"{path}/batch_id={int(batch_id)}")
 
 
-def current_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def current_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The newest version of a current-value table."""
     done = batch_ids(spark, path)
     return spark.read.schema(schema).parquet(f"{path}/batch_id={done[-1]}") if done else spark.createDataFrame([], schema)

@@ -52,3 +52,5 @@ def test_vehicle_publish_round_trip(spark, small):
     back = IN.ingest_vehicles(dump).accepted
     assert back.count() == msgs.count()
     assert back.filter("source is null or target is null or categories is null").count() == 0
+    sent = city.vehicle_readings_from_samples(spark, small).select("vehicle_id", "ts", "speed", "x", "z")
+    assert {tuple(r) for r in back.select(sent.columns).collect()} <= {tuple(r) for r in sent.collect()}
