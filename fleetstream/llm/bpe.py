@@ -196,37 +196,48 @@ def _parts(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
             yield batch.slice(start, rows)
 
 
-def encode(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """Add the token ids of the whole text as array column ``ids``.
 
-    A null or empty text has no tokens. All other columns and rows stay; a
-    column already named ``ids`` is replaced.
+    With ``decoded`` the text that the ids decode to is added too, by the same Python worker,
+    which holds the tokenizer already. A null or empty text has no tokens. All other columns
+    and rows stay; columns that have these names already are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # as large as the vocabulary
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = shared.value.encoder()
         for part in _parts(batches):
             packed = [encode_text(x.as_py()) for x in part]
             offsets = np.zeros(len(packed) + 1, dtype=np.int32)
             np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            back = _joined_labels(found, shared.value.labels) if decoded else pa.nulls(len(found), pa.string())
+            yield pa.StructArray.from_arrays([found, back], ["ids", "decoded"])
 
-    return docs.withColumn(ids, token_ids(F.col(text)))
+    rows = docs.withColumn(ids, coded(F.col(text)))
+    if decoded:
+        rows = rows.withColumn(decoded, F.col(ids)["decoded"])
+    return rows.withColumn(ids, F.col(ids)["ids"])
+
+
+def _joined_labels(ids: pa.Array, labels: list[str]) -> pa.Array:
+    return pa.array([" ".join(map(labels.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))
+                     if x.is_valid else None for x in ids], pa.string())
 
 
 def decode(ids: Column, tokenizer: WordTokenizer) -> Column:
-    """Text of an array of token ids: the labels of the arcs, joined by spaces."""
+    """Text of an array of token ids: the labels of the arcs, joined by spaces; null for null."""
     shared = SparkSession.active().sparkContext.broadcast(tokenizer.labels)
 
     @F.arrow_udf("string")
-    def labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        label = shared.value.__getitem__
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in _parts(batches):
-            yield pa.array([" ".join(map(label, x.values.to_numpy(zero_copy_only=False).tolist())) for x in part], pa.string())
+            yield _joined_labels(part, shared.value)
 
-    return labels(ids)
+    return text(ids)
 
 
 def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -234,8 +245,7 @@ def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None)
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = WordTokenizer.from_file(path)
     docs = long_rows(spark).read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    coded = encode(docs, tokenizer).select("doc_id", "ids", decode(F.col("ids"), tokenizer).alias("decoded"))
-    return coded.select(
+    return encode(docs, tokenizer, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.translate(F.col("ids").cast("string"), "[],", ""), 256).alias("ids_sha256"),

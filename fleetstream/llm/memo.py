@@ -14,7 +14,7 @@ class Memo(dict):
     kept. Forgetting costs time, never results.
     """
 
-    def __init__(self, make: Callable, limit: int = 150_000):
+    def __init__(self, make: Callable, limit: int = 100_000):
         super().__init__()
         self.make = make
         self.limit = limit

@@ -22,10 +22,11 @@ def test_token_ids_and_text_equal_the_tokenizers_library(spark):
     parts = ["th", "in", "'s", "É", "Σ", "中", " ", "\n", "12", "!!", "<|endoftext|>", "😀", "́", "aaaa", "\x1c"]
     texts = [*TEXTS, *["".join(rng.choices(parts, k=12)) for _ in range(500)]]
     tokenizer = bpe.WordTokenizer.from_file(_file("word_bpe_49k.json"))
-    coded = bpe.encode(with_odd_columns(documents(spark, texts)), tokenizer)
-    for row in coded.select("doc_id", "ids", bpe.decode(F.col("ids"), tokenizer).alias("back")).collect():
+    coded = bpe.encode(with_odd_columns(documents(spark, texts)), tokenizer, decoded="joined")
+    for row in coded.select("doc_id", "ids", "joined", bpe.decode(F.col("ids"), tokenizer).alias("back")).collect():
         expected = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
-        assert row.ids == expected and row.back == library.decode(expected, skip_special_tokens=False)
+        assert row.ids == expected
+        assert row.back == row.joined == library.decode(expected, skip_special_tokens=False)
     assert bpe.encode(documents(spark, []), tokenizer).count() == 0
 
 
