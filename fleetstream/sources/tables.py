@@ -70,7 +70,7 @@ def merge_by_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: l
         f"{path}/batch_id={int(batch_id)}")
 
 
-def current_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """The newest version of a current-value table."""
-    done = batch_ids(spark, path)
+def current_rows(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """The newest version of a current-value table, or the newest that a batch earlier than ``before`` left."""
+    done = [b for b in batch_ids(spark, path) if before is None or b < before]
     return spark.read.schema(schema).parquet(f"{path}/batch_id={done[-1]}") if done else spark.createDataFrame([], schema)

@@ -45,14 +45,16 @@ def register_views(spark: SparkSession, root: str, names) -> None:
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
-def stage_topic_files(messages: DataFrame, path: str, steps: int, rows_per_file: int = 2_000_000) -> int:
+def stage_topic_files(messages: DataFrame, path: str, steps: int, rows_per_file: int = 2_000_000,
+                      order: str = "msg_offset") -> int:
     """Lay a topic dump out in ``steps`` consecutive offset ranges; return the files of each range.
 
     Ranges are written one after another, so file modification times follow offset order
     and a file-source stream that takes this many files per micro-batch delivers the topic in
     offset order. Each range is written in parallel, by as many tasks as it needs files.
+    Several topics in one dump have no common offsets; ``order`` names a whole-number column to go by.
     """
-    bounds = messages.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"), F.count("*").alias("n")).first()
+    bounds = messages.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count("*").alias("n")).first()
     if bounds["lo"] is None:
         messages.limit(0).write.mode("error").parquet(path)
         return 1
@@ -60,6 +62,6 @@ def stage_topic_files(messages: DataFrame, path: str, steps: int, rows_per_file:
     step = -(-(hi - lo + 1) // steps)
     files = -(-bounds["n"] // (steps * rows_per_file))
     for start in range(lo, hi + 1, step):
-        part = messages.filter((F.col("msg_offset") >= start) & (F.col("msg_offset") < start + step))
-        part.repartitionByRange(files, "msg_offset").sortWithinPartitions("msg_offset").write.mode("append").parquet(path)
+        part = messages.filter((F.col(order) >= start) & (F.col(order) < start + step))
+        part.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("append").parquet(path)
     return files

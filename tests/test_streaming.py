@@ -63,6 +63,28 @@ def test_streamed_spectrum_windows_are_batch_windows(spark, data_dir):
         assert 0 <= r.k <= r.n // 2
 
 
+def test_units_tracked_live_equal_batch(spark, small):
+    from fleetstream.sources.tables import read_batches
+    from fleetstream.sources import ingest
+    from fleetstream.streaming import tracking
+    path = tracking.follow(spark, small, "unit_feed", ingest.ingest_unit_readings, tracking.track_units, 3, 48)
+    frame = fleet.trip_frame(spark, small)
+    for table, schema, batch in [
+            ("tombstones", tracking.TOMBSTONE_SCHEMA, tracking.LC.tombstones_of(frame, "unit_id")),
+            ("segments", tracking.SEGMENT_SCHEMA, tracking.LC.segments_of(frame)),
+            ("tracked", tracking.TRACKED_SCHEMA, tracking.LC.tracked_of(frame))]:
+        live = read_batches(spark, f"{path}/{table}", schema)
+        assert live.count() > 0
+        assert _same(live, batch.select(live.columns)), table
+
+
+def test_hospitals_tracked_live_equal_batch(spark, small):
+    from fleetstream.streaming import tracking
+    live = tracking.stream_facility_upsert(spark, small)
+    assert live.count() > 0
+    assert _same(live, fleet.facility_current(spark, small).select(live.columns))
+
+
 def test_streamed_live_trails_equal_batch(spark, small):
     from fleetstream.streaming import trails
     assert _same(trails.stream_live_trails(spark, small, files=4), fleet.live_trails(spark, small))
