@@ -94,16 +94,13 @@ def death_spectrum_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "death_spectrum"))
 
 
-def dashboard_numbers(spark: SparkSession, tables: str) -> DataFrame:
-    """Every dashboard number recomputed from the four written fleet tables.
+def dashboard_metrics(segs: DataFrame, incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Every dashboard number recomputed from trip segments, incidents and current hospitals.
 
     Rows are (metric, day, value): the latest day's state counts and
     availability, the fleet total, and the four response-time means (null day).
-    Calling this on a timer is the dashboard refresh.
     """
-    segs = fleet_table(spark, tables, "ambulance_trip_segment").withColumnRenamed("ambulance_id", "unit_id")
-    incidents = fleet_table(spark, tables, "incident")
-    size = FL.fleet_size(fleet_table(spark, tables, "hospital"))
+    size = FL.fleet_size(hospitals)
     grid = FL.daily_state_grid(segs)
     indicators = FL.current_indicators(grid, FL.fleet_availability(grid, size), size)
     times = RS.response_times(RS.incident_durations(incidents, segs))
@@ -113,6 +110,15 @@ def dashboard_numbers(spark: SparkSession, tables: str) -> DataFrame:
     return indicators.unionByName(rows.select("r.metric", F.lit(None).cast("date").alias("day"), "r.value"))
 
 
+def dashboard_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """The dashboard numbers of the fleet tables below ``tables``.
+
+    Calling this on a timer is the dashboard refresh.
+    """
+    segs = fleet_table(spark, tables, "ambulance_trip_segment").withColumnRenamed("ambulance_id", "unit_id")
+    return dashboard_metrics(segs, fleet_table(spark, tables, "incident"), fleet_table(spark, tables, "hospital"))
+
+
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write the fleet tables once, then recompute the dashboard numbers from them."""
     out = scratch_path(spark, "dashboard-tables")

@@ -1,3 +1,7 @@
+from functools import partial
+
+import pytest
+
 from fleetstream.plans import fleet
 from fleetstream.streaming import replay
 
@@ -85,6 +89,27 @@ def test_hospitals_tracked_live_equal_batch(spark, small):
     assert _same(live, fleet.facility_current(spark, small).select(live.columns))
 
 
+def test_fleet_stream_equals_the_batch_job_after_a_restart(spark, small, tmp_path):
+    from fleetstream.plans import jobs
+    from fleetstream.sources.tables import batch_ids, current_rows
+    from fleetstream.streaming import tracking
+    path = tracking.follow_fleet(spark, small, after_batch=partial(tracking.refresh_metrics, spark))
+    assert len(batch_ids(spark, f"{path}/metrics")) > 2
+    jobs.run_fleet_tables(spark, small, str(tmp_path))
+    for name, live in tracking.fleet_tables(spark, path).items():
+        live = live.withColumnRenamed("unit_id", "ambulance_id")
+        assert live.count() > 0
+        assert _same(live, jobs.fleet_table(spark, str(tmp_path), name).select(live.columns)), name
+    assert _same(*[spark.read.parquet(f"{folder}/quarantine").select("table_name", "seq").distinct()
+                   for folder in (path, tmp_path)])
+
+    live, batch = ({r.metric: (r.day, r.value) for r in df.collect()} for df in (
+        current_rows(spark, f"{path}/metrics", tracking.METRIC_SCHEMA), jobs.dashboard_numbers(spark, str(tmp_path))))
+    assert live.keys() == batch.keys()
+    for metric, (day, value) in batch.items():
+        assert live[metric] == (day, None if value is None else pytest.approx(value)), metric
+
+
 def test_streamed_live_trails_equal_batch(spark, small):
     from fleetstream.streaming import trails
     assert _same(trails.stream_live_trails(spark, small, files=4), fleet.live_trails(spark, small))
