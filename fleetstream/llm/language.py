@@ -15,6 +15,8 @@ from fleetstream.session import long_rows
 ORDER = 3
 #: Documents of each language that the model is learned from, at most.
 LEARNED_DOCS = 500
+#: Parts of each language in which documents to learn from are chosen side by side.
+CHOICE_PARTS = 64
 #: A context is kept in the tree if it was seen this often in the learned texts.
 MIN_SEEN = 8
 
@@ -115,10 +117,12 @@ def learn(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     """
     gram_counts = F.arrow_udf(_gram_counts, "array<struct<gram:long,n:long>>")
     known = docs.where(F.col(text).isNotNull() & (F.col(text) != "") & F.col(lang).isNotNull())
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_doc"), "_doc")
-    chosen = (known.select(F.col(doc_id).alias("_doc"), F.col(lang).alias("_lang"))
-              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
-              .select("_doc", "_lang").distinct())
+    chosen = known.select(F.col(doc_id).alias("_doc"), F.col(lang).alias("_lang"), F.xxhash64(doc_id).alias("_hash"))
+    # One language may have most documents: first the lowest hashes of each part of it, then the lowest of those.
+    for part in (["_lang", F.pmod("_hash", F.lit(CHOICE_PARTS))], ["_lang"]):
+        order = Window.partitionBy(*part).orderBy("_hash", "_doc")
+        chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
+    chosen = chosen.select("_doc", "_lang").distinct()
     texts = known.select(F.col(doc_id).alias("_doc"), F.col(lang).alias("_lang"), F.col(text).alias("_text"))
     counts = (texts.join(F.broadcast(chosen), ["_doc", "_lang"], "left_semi")  # per_language rows of each language
               .select("_lang", F.explode(gram_counts("_text")).alias("g"))
