@@ -20,6 +20,8 @@ class Kind(NamedTuple):
     confirm: Callable[[Column], Column]
     score: float
     context: str
+    #: Characters taken by a match whose span is its first group instead; 0 if the match is the span.
+    head: int = 0
 
 
 def _digits(hit: Column) -> Column:
@@ -35,6 +37,28 @@ def _mod_97(hit: Column) -> Column:
         rest * 10 + c - 48) % 97) == 1
 
 
+#: Characters of a bank account number, by country code.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """The first four characters of an account number; the whole number, as long as its country has it, is group 1.
+
+    Codes of no known length take the longest run of 15 to 34 characters.
+    """
+    codes = {n: names.replace(" ", "|") for n, names in ACCOUNT_LENGTHS.items()}
+    known = [f"(?:{names})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in codes.items()]
+    other = f"(?!{'|'.join(codes.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return (rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*known, other])})(?![A-Za-z0-9])))"
+            r"[A-Z]{2}[0-9]{2}")
+
+
 #: Kinds in the order in which spans with the same start are listed. Each pattern
 #: finds what its plain form in the comment finds, but runs in linear time: a
 #: match starts where a run of its characters starts, or where the last match ended.
@@ -53,9 +77,8 @@ KINDS = {
     # \+[0-9][ ().0-9-]+[0-9] with 10 to 15 digits
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", lambda hit: F.length(_digits(hit)).between(10, 15),
                   0.7, "call|phone|tel|mobile"),
-    # two letters, two check digits, 11 to 30 more characters
-    "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _mod_97,
-                 0.7, "account|bank|iban|transfer"),
+    # two letters, two check digits, and as many more characters as the country has; mod-97
+    "iban": Kind(_account_pattern(), _mod_97, 0.7, "account|bank|iban|transfer", head=4),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -70,8 +93,11 @@ def _spans(kind: str, hits: Column, gaps: Column) -> Column:
         near = F.lower(F.right(x["gap"], F.lit(40))).rlike(spec.context)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
                         (F.lit(spec.score) + F.when(near, 0.1).otherwise(0.0)).alias("score"))
-        kept = F.when(spec.confirm(x["hit"]), F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+        good = spec.confirm(x["hit"])
+        if spec.head:  # the next match may start within this span
+            good = good & (start >= F.coalesce(F.get(state["spans"], F.size(state["spans"]) - 1)["end"], F.lit(0)))
+        kept = F.when(good, F.array_append(state["spans"], span)).otherwise(state["spans"])
+        return F.struct((start + spec.head if spec.head else end).alias("at"), kept.alias("spans"))
 
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda x: x["hit"].isNotNull())
@@ -85,13 +111,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "pii",
     Each span has ``start`` and ``end`` (code points, end exclusive), ``kind``
     and ``score``, which is higher where a word before it speaks of such data.
     Spans below ``min_score`` are left out. Matches of one kind don't overlap; a
-    match that its check rejects is dropped and not tried again from within. A null
-    or empty text has no spans. A column already named ``spans`` is replaced.
+    match that its check rejects is dropped and, but for account numbers, not tried again
+    from within. A null or empty text has no spans. A column already named ``spans`` is replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != spans]
     whole = F.coalesce(F.col(text), F.lit(""))
     cut = docs.select(F.struct(*kept).alias("row"), *[x for kind, spec in KINDS.items() for x in (
-        F.regexp_extract_all(whole, F.lit(spec.pattern), F.lit(0)).alias(f"{kind}_hits"),
+        F.regexp_extract_all(whole, F.lit(spec.pattern), F.lit(int(spec.head > 0))).alias(f"{kind}_hits"),
         F.split(whole, spec.pattern, -1).alias(f"{kind}_gaps"))])
     found = cut.select("row", F.array_sort(F.filter(
         F.concat(*[_spans(kind, F.col(f"{kind}_hits"), F.col(f"{kind}_gaps")) for kind in KINDS]),

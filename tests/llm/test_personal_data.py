@@ -37,3 +37,21 @@ def test_spans_equal_the_plain_patterns(spark):
     assert [(s.kind, s.start) for s in found[7] if s.kind == "iban"] == [("iban", 8)]
     assert found[4][0].score > found[6][0].score if found[6] else True
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # Example numbers; the texts are made up for the test.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO9386011117947",
+               "MT84MALT011000012345MTLCAST001S", "FR14 2004 1010 0505 0001 3M02 606"]
+    around = [("", " Please pay"), ("", " BIC COBADEFFXXX"), ("to ", " 100 EUR"), ("", " A"), ("IS12 ", ""), ("NR01 XY99 ", " 7."),
+              ("", " GB82 WEST 1234 5698 7654 32 X")]
+    texts = [before + number + after for number in numbers for before, after in around]
+    found = {r.doc_id: r.pii for r in find_personal_data(documents(spark, texts)).collect()}
+    places = iter(range(len(texts)))
+    for number in numbers:
+        for before, after in around:
+            i = next(places)
+            spans = [texts[i][s.start:s.end] for s in found[i] if s.kind == "iban"]
+            assert spans == [number] + ["GB82 WEST 1234 5698 7654 32"] * ("GB82" in after)
+    wrong = ["DE89 3704 0044 0532 0130 001", "DE89370400440532013000x", "GB83 WEST 1234 5698 7654 32 Please"]
+    assert all(s.kind != "iban" for r in find_personal_data(documents(spark, wrong)).collect() for s in r.pii)
