@@ -19,9 +19,11 @@ from fleetstream.llm.id_filter import BITS, filter_bits, unpacked
 from fleetstream.llm.words import run_hashes, word_hasher
 from fleetstream.session import long_rows
 
-#: Places that count. The first mask alone hits every 13 words of which at most two were replaced.
-MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
-SPAN = 8
+#: Places that count. The first mask alone hits every 13 words of which at most two were replaced;
+#: together they hit every whole item of ``SHORTEST`` words or more that agrees in the share below.
+MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7), (0, 1, 2, 4, 5))
+#: Words of the shortest item, and of the shortest text that is looked at.
+SHORTEST = 8
 #: Length of a passage that counts as copied, in words, and the share that must agree.
 PASSAGE = 13
 SHARE = 0.8
@@ -46,7 +48,7 @@ def _seeds(text: Column, wanted: np.ndarray | None = None) -> Column:
                 words = hashes(value.as_py())
                 padded = None
                 n = 0
-                for mask in MASKS:
+                for mask in MASKS if len(words) >= SHORTEST else ():
                     seed = run_hashes(words, mask)
                     at = np.arange(len(seed)) if bits is None else np.flatnonzero(bits[seed >> shift])
                     if len(at):
@@ -72,7 +74,7 @@ def _best_passage(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     """Best run of ``PASSAGE`` words around a hit that agrees in enough places.
 
     ``first`` and ``last`` are offsets from the hit; all are null if no run suffices. An item
-    shorter than ``PASSAGE`` words must agree in that share of its own length.
+    shorter than ``PASSAGE`` words must agree in that share of its own length, and is the run.
     """
     wide = REACH + PASSAGE
     a = np.frombuffer(b"".join(ours.to_pylist()), np.uint64).reshape(-1, wide)
@@ -82,8 +84,8 @@ def _best_passage(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     best = same.argmax(axis=1)
     matched = same[np.arange(len(same)), best]
     bad = matched < np.ceil(SHARE * length - 1e-9)
-    first = best - REACH
-    columns = [pa.array(x.astype(np.int32), mask=bad) for x in (matched, first, first + PASSAGE - 1)]
+    first = np.where(length < PASSAGE, (b != 0).argmax(axis=1), best) - REACH
+    columns = [pa.array(x.astype(np.int32), mask=bad) for x in (matched, first, first + length - 1)]
     return pa.StructArray.from_arrays(columns, ["matched", "first", "last"])
 
 

@@ -2,7 +2,7 @@ from itertools import combinations
 
 from cases import TEXTS, documents, with_odd_columns
 
-from fleetstream.llm.decontamination import MASKS, PASSAGE, benchmark_overlaps
+from fleetstream.llm.decontamination import MASKS, PASSAGE, SHORTEST, benchmark_overlaps
 
 ITEM = "in which year did the old lighthouse near the northern harbour lose its famous green lamp"
 
@@ -12,6 +12,28 @@ def test_mask_hits_every_passage_with_two_replaced_words():
         assert any(all(start + p not in bad for p in MASKS[0]) for start in range(PASSAGE - MASKS[0][-1]))
 
 
+def _replaced(length):
+    """Every choice of as many words as may differ in an item of this length."""
+    return combinations(range(length), length // 5)
+
+
+def test_masks_hit_every_short_item_with_replaced_words():
+    for length in range(SHORTEST, PASSAGE + 1):
+        for bad in _replaced(length):
+            assert any(all(start + p not in bad for p in mask) for mask in MASKS for start in range(length - mask[-1]))
+
+
+def test_short_items_are_found_whole(spark):
+    words = ITEM.split()
+    items = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(5, PASSAGE)], "item_id long, text string")
+    cases = [(n, bad) for n in range(SHORTEST, PASSAGE) for bad in _replaced(n)]
+    texts = ["so it says " + " ".join("xx" if i in bad else w for i, w in enumerate(words[:n])) + " and more" for n, bad in cases]
+    got = {(r.doc_id, r.item_id): r for r in benchmark_overlaps(documents(spark, texts), items).collect()}
+    for i, (n, bad) in enumerate(cases):
+        assert (got[i, n].matched, got[i, n].first_word, got[i, n].last_word) == (n - len(bad), 3, n + 2)
+    assert all(item >= SHORTEST for _, item in got)
+
+
 def test_passages_are_found_and_clean_texts_left_alone(spark):
     words = ITEM.split()
     changed = " ".join("xx" if i in (4, 9) else w for i, w in enumerate(words))
