@@ -14,7 +14,7 @@ from fleetstream.functions.names import (NO_REASON, TRANSFER_REASONS, VEHICLE_CA
 
 #: An ISO-8601 UTC instant as the producers write it: seconds always present,
 #: up to nine fraction digits, and a trailing Z.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def _col(c) -> Column:
@@ -114,10 +114,12 @@ def trunc_toward_zero(x) -> Column:
 def json_object(text: Column) -> Column:
     """Variant of a text that is one whole JSON object, else null.
 
-    The text is parsed as the only item of a list, since the parser ignores what follows a
-    complete value. An object that names a field twice gives null: which of the two
+    The parser ignores what follows a complete value. So the text is parsed as the first of two
+    items of a list; the second, a hash of the text, is only found there if nothing ended the list early
+    or came between. An object that names a field twice gives null: which of the two
     values is meant can't be told.
     """
-    listed = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    listed = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*\z"), F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == mark, F.try_variant_get(listed, "$[0]", "variant"))

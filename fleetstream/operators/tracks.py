@@ -70,7 +70,7 @@ def unit_headings(trails: DataFrame, stride: int = 100) -> DataFrame:
 
 def latest_unit_snapshot(raw: DataFrame) -> DataFrame:
     """Newest message per integer unit key with a JSON-object body, as a relay forwards it."""
-    key_ok = F.col("msg_key").rlike(r"^-?[0-9]+$") & F.col("msg_key").try_cast("long").isNotNull()
+    key_ok = F.col("msg_key").rlike(r"^-?[0-9]+\z") & F.col("msg_key").try_cast("long").isNotNull()
     body_ok = json_object(F.col("msg_value")).isNotNull()
     valid = raw.filter(key_ok & body_ok).select(F.col("msg_key").cast("long").alias("unit_id"),
                                                 "msg_offset", "msg_value")

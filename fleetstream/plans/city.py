@@ -26,6 +26,11 @@ def city_deaths(spark: SparkSession, root: str) -> DataFrame:
     return IN.ingest_city_metrics(read_topic(spark, root, "city_feed")).accepted
 
 
+def death_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The death series from a written table, for jobs that go over it more than once."""
+    return cut_lineage(city_deaths(spark, root), "death-samples")
+
+
 def ingest_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Transfer offers read leniently, reason labelled; rejected messages go to a table of their own."""
     found = IN.ingest_transfers(read_topic(spark, root, "transfer_feed"))
@@ -117,13 +122,13 @@ def death_series_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_windows(spark: SparkSession, root: str) -> DataFrame:
     """Death samples in their ten-year windows."""
-    return SP.sliding_windows(city_deaths(spark, root)).select(
+    return SP.sliding_windows(death_samples(spark, root)).select(
         "window_start", "window_end", "seq", "ts", "deaths", "idx")
 
 
 def detrended_windows(spark: SparkSession, root: str, mode: str = "first") -> DataFrame:
     """Detrended death windows."""
-    return SP.detrended_windows(SP.sliding_windows(city_deaths(spark, root)), "deaths", mode)
+    return SP.detrended_windows(SP.sliding_windows(death_samples(spark, root)), "deaths", mode)
 
 
 def death_spectrum(spark: SparkSession, root: str, mode: str = "first") -> DataFrame:
@@ -138,7 +143,7 @@ def death_spectrum_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_spectrum(spark: SparkSession, root: str) -> DataFrame:
     """Spectra of deaths, births, population and sick counts as keyed series."""
-    samples = IN.city_metric_samples(read_topic(spark, root, "city_feed"))
+    samples = cut_lineage(IN.city_metric_samples(read_topic(spark, root, "city_feed")), "metric-samples")
     windows = SP.sliding_windows(samples, keys=["metric"])
     detrended = SP.detrended_windows(windows, "value", "first", keys=["metric"])
     return SP.spectrum(detrended, keys=["metric"]).drop("period_days")

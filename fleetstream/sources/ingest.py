@@ -35,7 +35,7 @@ REJECT_REASONS = ["bad_key", "bad_json", "bad_timestamp", "bad_state", "bad_type
 REJECT_COLUMNS = ["table_name", "seq", "reason", "msg_key", "msg_value", "msg_ts"]
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_INT_KEY_PATTERN = r"^-?[0-9]+$"
+_INT_KEY_PATTERN = r"^-?[0-9]+\z"
 
 
 @dataclass
@@ -338,8 +338,8 @@ def ingest_vehicles(raw: DataFrame, dedupe: bool = True) -> Ingested:
            field("PositionNorthward", "double").alias("z"), field("Source", "int").alias("source"),
            field("Target", "int").alias("target"),
            F.coalesce(field("TransferSize", "int"), F.lit(0)).alias("capacity"),
-           F.when(category.isNotNull(), vehicle_categories(category)).alias("categories"),
-           F.when(flags.isNotNull(), vehicle_flags(flags)).alias("flags")]
+           vehicle_categories(F.coalesce(category, F.lit(0))).alias("categories"),
+           vehicle_flags(F.coalesce(flags, F.lit(0))).alias("flags")]
     classified = df.withColumn("_reason", reason)
     return _split(classified, "vehicle_feed", out, dedupe)
 
@@ -353,7 +353,7 @@ def _count_value(name: str):
     text = F.col(f"_r_{name}")
     value = (F.when(_is_integral(t), text.try_cast("long"))
              .when(_is_number(t), text.try_cast("double").try_cast("long"))
-             .when((t == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("long")))
+             .when((t == "STRING") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("long")))
     return value, t
 
 

@@ -23,6 +23,11 @@ UNIT_CASES = [
     ("1", GOOD.replace('"state":"EMERGENCY",', ''), "bad_state"),
     ("1", GOOD + " trailing", "bad_json"),
     ("1", GOOD + GOOD, "bad_json"),
+    ("1", GOOD + "]}", "bad_json"),
+    ("1", GOOD + " ] , [{}", "bad_json"),
+    ("1", GOOD + ", 1, {}", "bad_json"),
+    ("1\n", GOOD, "bad_key"),
+    ("1", GOOD.replace('0Z"', '0Z\\n"'), "bad_timestamp"),
     ("1", GOOD + "," + GOOD, "bad_json"),
     ("1", GOOD.replace('{', '{"speed":1.5,'), "bad_json"),
     ("1", GOOD.replace('52.458', '"52.458"'), "bad_type"),
@@ -45,7 +50,7 @@ def test_unit_reject_reasons(spark):
     r0 = accepted[0]
     assert r0.ts == datetime(2032, 1, 1, 0, 37, 43, 540241) and r0.patients == [224]
     assert r0.speed == float.__float__(__import__("numpy").float32(52.458).item())
-    defaults = accepted[18]
+    defaults = accepted[len(UNIT_CASES) - 2]
     assert defaults.arriving is False and defaults.patients == []
 
 
@@ -88,3 +93,14 @@ def test_transfer_ids_keep_full_value(spark):
                                '"Vehicle":0,"Citizen":0}', T)]
     r = IN.ingest_transfers(spark.createDataFrame(rows, TOPIC)).accepted.first()
     assert r.building == 40000 and r.slot_key == 768 and r.reason == "GARBAGE"
+
+
+def test_vehicle_names_without_bit_sets(spark):
+    """Made-up messages of a truck, with and without its bit sets."""
+    body = '{"Timestamp":"2024-01-01T00:00:10Z","Target":7%s}'
+    rows = [(i, '{"Key":5}', body % extra, T, "in.telemetry.vehicle.fire") for i, extra in enumerate(
+        ["", ',"VehicleCategory":536870912,"Flags":4294969344', ',"Flags":"many"'])]
+    found = IN.ingest_vehicles(spark.createDataFrame(rows, TOPIC + ", msg_topic string")).accepted.orderBy("seq").collect()
+    assert [r.categories for r in found] == [["NONE"], ["NONE", "GARBAGE_TRUCK"], ["NONE"]]
+    assert [r.flags for r in found] == [["CREATED"], ["CREATED", "ARRIVING", "FLOATING"], ["CREATED"]]
+    assert [(r.service, r.vehicle_id, r.target, r.capacity) for r in found] == [("fire", 5, 7, 0)] * 3

@@ -40,3 +40,28 @@ def test_each_sample_in_ten_windows(spark):
     w = SP.sliding_windows(spark.createDataFrame(rows, "seq long, ts timestamp, deaths long"))
     assert w.count() == 10
     assert SP.detrended_windows(w).count() == 0
+
+
+def test_keyed_series_and_more_parts(spark, monkeypatch):
+    """Two series of uneven length, one with a sample on each edge of its windows."""
+    monkeypatch.setattr(SP, "PART_VALUES", 64)
+    rng = np.random.default_rng(2)
+    start = datetime(1970, 1, 1) + timedelta(days=365 * 60)
+    series = {"a": rng.integers(0, 50, 333).tolist(), "b": [4, 1]}
+    rows = [(m, i, start + timedelta(days=3 * i), v) for m, vs in series.items() for i, v in enumerate(vs)]
+    samples = spark.createDataFrame(rows, "metric string, seq long, ts timestamp, value long")
+    windows = SP.sliding_windows(samples, ["metric"], window_days=730)
+    for mode in ("first", "diff"):
+        found = {}
+        for r in SP.spectrum(SP.detrended_windows(windows, "value", mode, ["metric"]), ["metric"], 730).collect():
+            found.setdefault((r.metric, r.window_start), {})[r.k] = complex(r.re, r.im)
+        expected = {}
+        for k in range(50, 70):
+            begin = datetime(1970, 1, 1) + timedelta(days=365 * k)
+            for m in series:
+                x = np.array([r[3] for r in rows if r[0] == m and begin <= r[2] < begin + timedelta(days=730)], float)
+                if len(x) > 1:
+                    expected[m, begin] = np.fft.rfft(x[1:] - x[0] if mode == "first" else np.diff(x))
+        assert set(found) == set(expected)
+        for key, values in expected.items():
+            assert np.allclose([found[key][k] for k in range(len(values))], values, atol=1e-8) and len(found[key]) == len(values)
