@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from fleetstream.functions.names import RETURNING_STATES
 from fleetstream.session import scratch_path
 from fleetstream.sources import ingest as IN
-from fleetstream.sources.tables import append_by_batch, batch_ids, current_rows
-from fleetstream.sources.topics import read_topic, stage_topic_files
-from fleetstream.streaming.replay import TOPIC_SCHEMA, run_with_restart
+from fleetstream.sources.tables import append_by_batch, current_rows
+from fleetstream.sources.topics import read_topic, table_path
+from fleetstream.streaming.replay import follow_topic, offset_steps
 
 STATE_SCHEMA = "unit_id bigint, kind string, ts timestamp, seq bigint, x double, z double"
 
@@ -53,20 +53,15 @@ def trails_of(state: DataFrame) -> DataFrame:
             .select("unit_id", "rank", "ts", "x", "z"))
 
 
-def stream_live_trails(spark: SparkSession, root: str, files: int = 8, delay: str = "48 hours") -> DataFrame:
-    """Stream unit readings, keep trail state per batch, stop and restart once; the final trails."""
-    folder = scratch_path(spark, "unit-topic")
-    per_batch = stage_topic_files(read_topic(spark, root, "unit_feed"), folder, files)
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", per_batch).parquet(folder)
-    readings = (IN.ingest_unit_readings(stream, dedupe=False).accepted
-                .withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"]))
+def stream_live_trails(spark: SparkSession, root: str, steps: int = 4) -> DataFrame:
+    """Stream unit readings with several stops and restarts, keep trail state per batch; the final trails."""
     states = scratch_path(spark, "trail-state")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = [b for b in batch_ids(spark, states) if b < batch_id]
-        state = (spark.read.schema(STATE_SCHEMA).parquet(f"{states}/batch_id={before[-1]}") if before
-                 else spark.createDataFrame([], STATE_SCHEMA))
-        append_by_batch(merge_trail_state(state, _as_state_rows(batch)), states, batch_id)
+        state = current_rows(spark, states, STATE_SCHEMA, before=batch_id)
+        readings = IN.ingest_unit_readings(batch).accepted
+        append_by_batch(merge_trail_state(state, _as_state_rows(readings)), states, batch_id)
 
-    run_with_restart(readings, write, scratch_path(spark, "trail-checkpoint"))
+    follow_topic(spark, table_path(root, "unit_feed"), write, scratch_path(spark, "trail-checkpoint"),
+                 offset_steps(read_topic(spark, root, "unit_feed"), steps))
     return trails_of(current_rows(spark, states, STATE_SCHEMA))

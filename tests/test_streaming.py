@@ -11,18 +11,18 @@ def _same(a, b):
 
 
 def test_replay_delivers_each_offset_once(spark, small):
-    got = replay.topic_replay_restart(spark, small, files=4)
+    got = replay.topic_replay_restart(spark, small, steps=3)
     raw = spark.read.parquet(f"{small}/unit_feed.parquet").dropDuplicates(["msg_offset"])
     assert _same(got.select("msg_offset", "msg_key", "msg_value", "msg_ts"),
                  raw.select("msg_offset", "msg_key", "msg_value", "msg_ts"))
 
 
 def test_streamed_incident_table_equals_batch(spark, small):
-    assert _same(replay.stream_incident_upsert(spark, small, files=4), fleet.incident_current(spark, small))
+    assert _same(replay.stream_incident_upsert(spark, small, steps=3), fleet.incident_current(spark, small))
 
 
 def test_streamed_snapshot_equals_batch(spark, small):
-    assert _same(replay.stream_latest_snapshot(spark, small, files=4), fleet.latest_unit_snapshot(spark, small))
+    assert _same(replay.stream_latest_snapshot(spark, small, steps=3), fleet.latest_unit_snapshot(spark, small))
 
 
 def test_dashboard_numbers_match_direct_queries(spark, small):
@@ -52,19 +52,25 @@ def test_streamed_garbage_pairs_are_sound(spark, small):
             assert int(truck.ts.timestamp() // 60) * 60 == int(row.window_start.timestamp())
 
 
-def test_streamed_spectrum_windows_are_batch_windows(spark, data_dir):
-    import os
+def test_streamed_spectrum_equals_batch(spark, small):
+    """With a delay as long as messages are late, every window holds all its samples."""
     from fleetstream.plans import city
     from fleetstream.streaming import spectral
-    root = os.path.join(data_dir, "sf0.01")
-    streamed = spectral.stream_death_spectrum(spark, root, files=4).collect()
-    batch = {}
-    for r in city.death_spectrum(spark, root).collect():
-        batch.setdefault(r.window_start, r.n)
-    assert streamed
+    streamed = spectral.stream_death_spectrum(spark, small, delay_seconds=48 * 3600).collect()
+    batch = {(r.window_start, r.k): r for r in city.death_spectrum(spark, small).collect()}
+    assert {(r.window_start, r.k) for r in streamed} == set(batch) and len(streamed) == len(batch)
     for r in streamed:
-        assert r.window_start in batch and r.n <= batch[r.window_start]
-        assert 0 <= r.k <= r.n // 2
+        b = batch[r.window_start, r.k]
+        assert r.n == b.n and abs(r.re - b.re) < 1e-6 and abs(r.im - b.im) < 1e-6
+
+
+@pytest.mark.parametrize("attach", [None, 0, 10**6])
+def test_reader_attached_at_the_end_gets_only_what_arrives(spark, small, attach):
+    raw = spark.read.parquet(f"{small}/unit_feed.parquet").dropDuplicates(["msg_offset"])
+    offsets = sorted(r.msg_offset for r in raw.select("msg_offset").collect())
+    limit = offsets[-(-len(offsets) // 2) - 1] if attach is None else attach
+    got = replay.topic_start_latest(spark, small, attach, steps=2)
+    assert _same(got, raw.where(raw.msg_offset > limit).select(got.columns))
 
 
 def test_units_tracked_live_equal_batch(spark, small):
@@ -112,4 +118,4 @@ def test_fleet_stream_equals_the_batch_job_after_a_restart(spark, small, tmp_pat
 
 def test_streamed_live_trails_equal_batch(spark, small):
     from fleetstream.streaming import trails
-    assert _same(trails.stream_live_trails(spark, small, files=4), fleet.live_trails(spark, small))
+    assert _same(trails.stream_live_trails(spark, small, steps=3), fleet.live_trails(spark, small))
