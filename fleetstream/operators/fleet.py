@@ -52,7 +52,7 @@ def state_as_of_days(segments: DataFrame) -> DataFrame:
         "_until", F.coalesce(F.date_sub(F.lead("day").over(by_unit), 1), F.lit(last_day)))
     spread = ranges.select("unit_id", "state", F.col("day").alias("as_of"),
                            F.explode(F.sequence("day", "_until")).alias("day"))
-    return spread.join(F.broadcast(days), "day", "left_semi").select("day", "unit_id", "state", "as_of")
+    return spread.join(days, "day", "left_semi").select("day", "unit_id", "state", "as_of")
 
 
 def daily_state_grid(segments: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import services as SV
 from fleetstream.operators import spectral as SP
+from fleetstream.operators.cases import pileup_knock_on as follow_pileups
+from fleetstream.operators.alerts import death_waves
 from fleetstream.session import cut_lineage, scratch_path
 from fleetstream.sources import ingest as IN
 from fleetstream.sources.publish import publish_transfers, publish_vehicles, write_messages
@@ -147,3 +149,16 @@ def metric_spectrum(spark: SparkSession, root: str) -> DataFrame:
     windows = SP.sliding_windows(samples, keys=["metric"])
     detrended = SP.detrended_windows(windows, "value", "first", keys=["metric"])
     return SP.spectrum(detrended, keys=["metric"]).drop("period_days")
+
+
+def death_wave_alerts(spark: SparkSession, root: str, baseline_days: int = 90, factor: float = 2.0) -> DataFrame:
+    """Spells of days on which deaths stand far above their recent level, written as a table."""
+    return cut_lineage(death_waves(death_series_daily(spark, root), baseline_days, factor), "death-waves")
+
+
+def pileup_knock_on(spark: SparkSession, root: str) -> DataFrame:
+    """Each garbage pileup with the sickness call and then the death call that came next from its building."""
+    offers = cut_lineage(transfers(spark, root), "transfers")
+    pairs = SV.correlate_requests(SV.garbage_requests(offers), vehicles(spark, root))
+    pileups = SV.service_deficits(pairs).join(offers.select("seq", "ts"), "seq")
+    return follow_pileups(pileups, offers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.operators import cases as CS
 from fleetstream.operators import fleet as FL
 from fleetstream.operators import lifecycle as LC
 from fleetstream.operators import response as RS
@@ -199,6 +200,17 @@ def daily_response_times(spark: SparkSession, root: str) -> DataFrame:
     return RS.daily_response_times(_durations(spark, root))
 
 
+def incident_case_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident with the trips that served it and the timeline of the first."""
+    segs = segments(spark, root)
+    return CS.incident_case_history(RS.incident_current(incident_versions(spark, root)), TP.trip_outcomes(segs), segs)
+
+
+def incident_nearest_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest hospital that was open when each incident was reported."""
+    return CS.incident_nearest_hospital(RS.incident_current(incident_versions(spark, root)), changes(spark, root))
+
+
 def response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate dispatch-delay quantiles of current transported incidents."""
     return RS.response_time_percentiles(RS.incident_current(incident_versions(spark, root)))

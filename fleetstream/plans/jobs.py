@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from fleetstream.operators import fleet as FL
 from fleetstream.operators import lifecycle as LC
 from fleetstream.operators import response as RS
+from fleetstream.operators import tracks as TR
+from fleetstream.operators.alerts import lateness
 from fleetstream.plans import city as CITY
+from fleetstream.plans import fleet as FLEET
 from fleetstream.sources import ingest as IN
+from fleetstream.sources.export import write_in_order
 from fleetstream.sources.tables import append_by_batch, current_rows, merge_by_batch, read_batches
 from fleetstream.session import scratch_path
 from fleetstream.sources.topics import read_topic
@@ -124,3 +128,56 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "dashboard-tables")
     run_fleet_tables(spark, root, out)
     return dashboard_numbers(spark, out)
+
+
+#: Reading order of the states of one day.
+STATE_ORDER = ["EMERGENCY", "WAIT", "RETURN_EMPTY", "RETURN_FULL", "DESTROYED", "STALE"]
+SERIES_SCHEMA = ("place bigint, time timestamp, unit_id bigint, state string, value double, x double, y double, "
+                 "series string")
+
+
+def run_series_export(grid: DataFrame, speeds: DataFrame, positions: DataFrame, out: str) -> DataFrame:
+    """Write the dashboard's three series below ``out`` in their reading order, and read them back.
+
+    States go by day, speeds and positions by unit with the newest first.
+    """
+    null = F.lit(None)
+    newest = [F.col("unit_id"), F.col("time").desc()]
+    series = {
+        "states": (grid.select(F.col("day").cast("timestamp").alias("time"), "state", F.col("units").alias("value")),
+                   [F.col("time"), F.array_position(F.array(*map(F.lit, STATE_ORDER)), F.col("state"))]),
+        "speeds": (speeds.select(F.col("hour").alias("time"), "unit_id", F.col("mean_speed").alias("value")), newest),
+        "positions": (positions.select("time", "unit_id", "x", "y"), newest),
+    }
+    types = {"time": "timestamp", "unit_id": "bigint", "state": "string", "value": "double", "x": "double", "y": "double"}
+    for name, (rows, order) in series.items():
+        whole = rows.select(*[(F.col(c) if c in rows.columns else null).cast(t).alias(c) for c, t in types.items()])
+        write_in_order(whole, os.path.join(out, f"series={name}"), order)
+    return grid.sparkSession.read.schema(SERIES_SCHEMA).parquet(out).select("series", "place", *types)
+
+
+def dashboard_series_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the dashboard's state, speed and position series as ordered files."""
+    frame = LC.track_trips(FLEET.readings(spark, root, dedupe=False), FLEET.heartbeats(spark, root))
+    segs, tracked = LC.segments_of(frame), LC.tracked_of(frame)
+    latest = FL.latest_unit_state(segs)
+    return run_series_export(FL.daily_state_grid(segs), TR.speed_profile(tracked, latest),
+                             TR.position_matrix(TR.position_trails(tracked, latest)), scratch_path(spark, "dashboard-series"))
+
+
+def watermark_lateness(spark: SparkSession, root: str,
+                       delays_ms: tuple[int, ...] = (100, 60_000, 3_600_000, 172_800_000)) -> DataFrame:
+    """Messages that each topic would lose as late under several watermark delays."""
+    readers = {"unit_feed": IN.ingest_unit_readings, "facility_feed": IN.ingest_facility_readings,
+               "incident_feed": IN.ingest_incident_messages, "clock_feed": IN.ingest_heartbeats,
+               "city_feed": IN.ingest_city_metrics, "transfer_feed": IN.ingest_transfers,
+               "vehicle_feed": IN.ingest_vehicles}
+    messages = None
+    for table, reader in readers.items():
+        topic = read_topic(spark, root, table)
+        accepted = reader(topic).accepted
+        arrived = topic.select(F.col("msg_offset").alias("seq"), F.col("msg_ts").alias("arrived")).dropDuplicates(["seq"])
+        rows = accepted.select("seq", F.col("time" if table == "incident_feed" else "ts").alias("ts")).join(arrived, "seq")
+        rows = rows.select(F.lit(table).alias("table_name"), "seq", "arrived", "ts")
+        messages = rows if messages is None else messages.unionByName(rows)
+    return lateness(messages, list(delays_ms), list(readers))
