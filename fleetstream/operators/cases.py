@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.operators.asof import nearest_in_time
-from fleetstream.operators.sequence import CHUNK, chunk_of, with_next, with_running
+from fleetstream.operators.sequence import CHUNK, chunk_of, with_neighbors, with_running
 from fleetstream.session import cut_lineage
 
 
@@ -50,18 +50,31 @@ def incident_case_history(incidents: DataFrame, trips: DataFrame, segments: Data
         "trip_id", "start_time", "scene_time", "end_time", "outcome")
 
 
+def _with_neighbours(versions: DataFrame) -> DataFrame:
+    """Hospital versions with the one before and after of the same hospital, null where there is none."""
+    chunked = cut_lineage(versions.withColumn(CHUNK, chunk_of(F.unix_millis("ts"), 30 * 86_400)), "hospital-versions")
+    return with_neighbors(chunked, ["facility_id"], ["ts", "seq", "is_stale"], ["ambulances"], ["ts", "id"])
+
+
 def open_spells(versions: DataFrame) -> DataFrame:
     """When each hospital was open, where, and with how many ambulances; ``until`` is null if it still is.
 
     A version lasts until the next one of the same hospital. Silent hospitals and those without
     ambulances are closed.
     """
-    ordered = versions.withColumn(CHUNK, chunk_of(F.unix_millis("ts"), 30 * 86_400))
-    ordered = with_next(cut_lineage(ordered, "hospital-versions"), ["facility_id"], ["ts", "seq", "is_stale"], ["ts"], "_next")
-    spells = ordered.select("facility_id", "ambulances", "x", "y", F.col("ts").alias("since"),
-                            F.col("_next.ts").alias("until"), "is_stale")
-    return spells.where(~F.col("is_stale") & (F.col("ambulances") > 0)
-                        & (F.col("until").isNull() | (F.col("until") > F.col("since")))).drop("is_stale")
+    since, until = F.col("ts"), F.col("_next.ts")
+    return _with_neighbours(versions).where(
+        ~F.col("is_stale") & (F.col("ambulances") > 0) & (until.isNull() | (until > since))).select(
+        "facility_id", "ambulances", "x", "y", since.alias("since"), until.alias("until"))
+
+
+def hospital_outages(versions: DataFrame) -> DataFrame:
+    """Each time a hospital went silent: what was lost, and when it came back (null if it never did)."""
+    seconds = (F.unix_micros("_next.ts") - F.unix_micros("ts")) / 1e6
+    return _with_neighbours(versions).where("is_stale").select(
+        "facility_id", F.col("ts").alias("silent_at"), F.col("id").alias("old_id"),
+        F.col("_prev.ambulances").alias("ambulances_lost"), F.col("_next.ts").alias("returned_at"),
+        F.col("_next.id").alias("new_id"), seconds.alias("seconds"))
 
 
 def incident_nearest_hospital(incidents: DataFrame, versions: DataFrame) -> DataFrame:

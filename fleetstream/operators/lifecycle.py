@@ -38,10 +38,9 @@ from fleetstream.operators.sequence import (CHUNK, chunk_of, partition_by_chunk,
 #: Default time chunk for per-key scans. One hour keeps the busiest key's
 #: chunks small while the per-chunk summary stays far smaller than the data.
 DEFAULT_CHUNK_SECONDS = 3600
-#: Expiry steps are broadcast only up to this many rows; beyond it the
-#: lookup runs as a shuffled equi-join on the day bucket.
-MAX_BROADCAST_STEPS = 2_000_000
 _DAY_MS = 86_400_000
+#: Readings look up the heartbeat that outlives them by hour.
+_HOUR_MS = 3_600_000
 _ORDER = ["_ts", "seq"]
 
 
@@ -78,14 +77,12 @@ def _attach_expiry(df: DataFrame, steps: DataFrame) -> DataFrame:
     stats = steps.agg(F.count(F.lit(1)).alias("n"), F.min("hi").alias("first_hi")).first()
     if not stats or stats["n"] == 0:
         return df.withColumn("_hb_ms", F.lit(None).cast("long"))
-    first_bucket = int(stats["first_hi"] // _DAY_MS)
+    first_bucket = int(stats["first_hi"] // _HOUR_MS)
     exploded = steps.select(
         "lo", "hi", F.col("hb_ms").alias("_hb_ms"),
-        F.explode(F.sequence(F.floor(F.coalesce("lo", "hi") / F.lit(_DAY_MS)).cast("long"),
-                             F.floor(F.col("hi") / F.lit(_DAY_MS)).cast("long"))).alias("_eb"))
-    if stats["n"] <= MAX_BROADCAST_STEPS:
-        exploded = F.broadcast(exploded)
-    probe = df.withColumn("_rb", F.greatest(F.floor(F.col("_ms") / F.lit(_DAY_MS)).cast("long"),
+        F.explode(F.sequence(F.floor(F.coalesce("lo", "hi") / F.lit(_HOUR_MS)).cast("long"),
+                             F.floor(F.col("hi") / F.lit(_HOUR_MS)).cast("long"))).alias("_eb"))
+    probe = df.withColumn("_rb", F.greatest(F.floor(F.col("_ms") / F.lit(_HOUR_MS)).cast("long"),
                                             F.lit(first_bucket).cast("long")))
     cond = ((probe["_rb"] == exploded["_eb"])
             & (exploded["lo"].isNull() | (probe["_ms"] >= exploded["lo"]))

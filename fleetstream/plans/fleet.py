@@ -167,6 +167,11 @@ def fleet_size(spark: SparkSession, root: str) -> DataFrame:
     return FL.fleet_size(FL.facility_current(changes(spark, root)))
 
 
+def hospital_outage_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of hospitals, from the tombstone that marks their silence to their return."""
+    return CS.hospital_outages(changes(spark, root))
+
+
 def incident_current(spark: SparkSession, root: str) -> DataFrame:
     """Incident table after merging all versions by id; the latest arrival wins."""
     table = scratch_path(spark, "incident")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fleetstream.operators import fleet as FL
 from fleetstream.operators import lifecycle as LC
 from fleetstream.operators import response as RS
+from fleetstream.operators import services as SV
+from fleetstream.operators import spectral as SP
 from fleetstream.operators import tracks as TR
 from fleetstream.operators.alerts import lateness
 from fleetstream.plans import city as CITY
@@ -53,10 +55,10 @@ def run_fleet_tables(spark: SparkSession, root: str, out: str, batch_id: int = 0
     are merged by id. Rerunning a batch id leaves
     every table unchanged.
     """
-    units = IN.ingest_unit_readings(read_topic(spark, root, "unit_feed"), dedupe=False)
-    clock = IN.ingest_heartbeats(read_topic(spark, root, "clock_feed"))
-    facilities = IN.ingest_facility_readings(read_topic(spark, root, "facility_feed"), dedupe=False)
-    incidents = IN.ingest_incident_messages(read_topic(spark, root, "incident_feed"))
+    units = IN.ingest_unit_readings(read_topic(spark, root, "unit_feed"), dedupe=False).parsed_once()
+    clock = IN.ingest_heartbeats(read_topic(spark, root, "clock_feed")).parsed_once()
+    facilities = IN.ingest_facility_readings(read_topic(spark, root, "facility_feed"), dedupe=False).parsed_once()
+    incidents = IN.ingest_incident_messages(read_topic(spark, root, "incident_feed")).parsed_once()
     quarantine = (units.rejects.unionByName(clock.rejects).unionByName(facilities.rejects)
                   .unionByName(incidents.rejects).dropDuplicates(["table_name", "seq"]))
     append_by_batch(quarantine, os.path.join(out, "quarantine"), batch_id, None)
@@ -86,6 +88,31 @@ def run_spectrum_table(spark: SparkSession, root: str, out: str, mode: str = "fi
     return spark.createDataFrame([("death_spectrum", rows)], "table_name string, rows bigint")
 
 
+def run_city_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write typed transfers, vehicles and city deaths, rejected messages, garbage deficits and the spectrum.
+
+    Every table is replaced whole, so running again over the same topics changes nothing.
+    """
+    transfers = IN.ingest_transfers(read_topic(spark, root, "transfer_feed")).parsed_once()
+    vehicles = IN.ingest_vehicles(read_topic(spark, root, "vehicle_feed")).parsed_once()
+    city = IN.ingest_city_metrics(read_topic(spark, root, "city_feed")).parsed_once()
+    rejects = transfers.rejects.unionByName(vehicles.rejects).unionByName(city.rejects)
+    pairs = SV.correlate_requests(SV.garbage_requests(transfers.accepted), vehicles.accepted)
+    deaths = SP.detrended_windows(SP.sliding_windows(city.accepted))
+    tables = {"transfer": transfers.accepted, "vehicle": vehicles.accepted, "city_deaths": city.accepted,
+              "deficit": SV.service_deficits(pairs), "death_spectrum": SP.spectrum(deaths),
+              "reject": rejects.select(F.col("table_name").alias("table"), "seq", "reason")}
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(os.path.join(out, name))
+    return spark.createDataFrame([(name, spark.read.parquet(os.path.join(out, name)).count()) for name in tables],
+                                 "table_name string, rows bigint")
+
+
+def city_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the city tables job into a fresh folder below the checkpoint root; row counts per table."""
+    return run_city_tables(spark, root, scratch_path(spark, "city-tables"))
+
+
 def fleet_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the fleet tables job into a fresh folder below the checkpoint root; row counts per table."""
     return run_fleet_tables(spark, root, scratch_path(spark, "fleet-tables"))

@@ -2,9 +2,9 @@
 
 * Appended tables (segments, readings) have one folder per batch. Writing a batch again
   replaces all of its rows, also on dates that it no longer has.
-* Current-value tables (hospitals, incidents) have one version per batch: the version before
-  it with the batch merged in. The last version is only left behind once the next is written, so a
-  failure on the way loses nothing.
+* Current-value tables (hospitals, incidents) are cut into buckets by key. A batch writes new
+  versions of the buckets that it has rows for, and leaves the others alone. The last version of a
+  bucket is only left behind once the next is written, so a failure on the way loses nothing.
 """
 
 from __future__ import annotations
@@ -13,20 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetstream.session import cut_lineage
 from fleetstream.sources.ingest import Ingested
 
+#: Buckets of a current-value table.
+BUCKETS = 16
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batches completely written to a table, on any storage that Spark reaches."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
+
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, on any storage that Spark reaches; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return []
-    done = [f.getPath() for f in files.listStatus(folder)
-            if f.getPath().getName().startswith("batch_id=")
-            and files.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
-    return sorted(int(p.getName().split("=")[1]) for p in done)
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batches completely written to a table."""
+    names = [n for n in _listed(spark, path) if n.startswith("batch_id=")]
+    return sorted(int(n.split("=")[1]) for n in names if "_SUCCESS" in _listed(spark, f"{path}/{n}"))
 
 
 def append_by_batch(df: DataFrame, path: str, batch_id: int, date_col: str | None = None) -> None:
@@ -60,17 +64,37 @@ def merge_by_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: l
 
     The row wins as a whole, nulls included. Merging a batch again gives the same version.
     """
-    spark = rows.sparkSession
-    before = [b for b in batch_ids(spark, path) if b < batch_id]
+    spark, schema = rows.sparkSession, rows.schema
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    before = _newest_parts(spark, path, batch_id)
     if before:
-        old = spark.read.schema(rows.schema).parquet(f"{path}/batch_id={before[-1]}")
-        rows = old.unionByName(rows)
+        rows = cut_lineage(rows, "merged-rows")
+        touched = {f"bucket={r[0]}" for r in rows.select(bucket).distinct().collect()}  # at most BUCKETS
+        old = [folder for name, folder in before.items() if name in touched]
+        rows = spark.read.schema(schema).parquet(*old).unionByName(rows) if old else rows
     last = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    rows.groupBy(key).agg(last.alias("_last")).select("_last.*").write.mode("overwrite").parquet(
-        f"{path}/batch_id={int(batch_id)}")
+    merged = rows.groupBy(key).agg(last.alias("_last")).select("_last.*").withColumn("bucket", bucket)
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={int(batch_id)}")
+
+
+def _newest_parts(spark: SparkSession, path: str, before: int | None) -> dict[str, str]:
+    """Folders that make up a table as a batch earlier than ``before`` left it, by bucket."""
+    parts: dict[str, str] = {}
+    for batch in reversed([b for b in batch_ids(spark, path) if before is None or b < before]):
+        folder = f"{path}/batch_id={batch}"
+        names = _listed(spark, folder)
+        parts = {n: f"{folder}/{n}" for n in names if n.startswith("bucket=")} | parts
+        if any(n.endswith(".parquet") for n in names):  # a version written whole
+            return parts or {"": folder}
+        if len(parts) == BUCKETS:
+            break
+    return parts
 
 
 def current_rows(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
-    """The newest version of a current-value table, or the newest that a batch earlier than ``before`` left."""
-    done = [b for b in batch_ids(spark, path) if before is None or b < before]
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={done[-1]}") if done else spark.createDataFrame([], schema)
+    """The rows of a current-value table, now or as a batch earlier than ``before`` left them.
+
+    Also reads a table of which every batch is a whole version.
+    """
+    parts = _newest_parts(spark, path, before)
+    return spark.read.schema(schema).parquet(*parts.values()) if parts else spark.createDataFrame([], schema)

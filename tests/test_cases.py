@@ -137,3 +137,13 @@ def test_empty_series_have_no_rows(spark, tmp_path):
     found = jobs.run_series_export(grid, speeds, places, str(tmp_path / "out")).orderBy("place").collect()
     assert [(r.series, r.place, r.state, r.value) for r in found] == [
         ("states", 1, "STALE", 1.0), ("states", 2, "EMERGENCY", 2.0), ("states", 3, "WAIT", 3.0)]
+
+
+def test_outages_end_with_the_next_version(spark):
+    rows = [(1, 5, False, "a", START, 4), (1, 5, True, "a", START + timedelta(hours=2), 0),
+            (1, 9, False, "b", START + timedelta(hours=5, milliseconds=500), 2), (1, 9, True, "b", START + timedelta(days=80), 0),
+            (2, 7, False, "c", START, 1)]
+    versions = spark.createDataFrame([(*r, 0.0, 0.0) for r in rows], "facility_id long, seq long, is_stale boolean, id string, "
+                                     "ts timestamp, ambulances int, x double, y double")
+    found = sorted(map(tuple, cases.hospital_outages(versions).collect()))
+    assert found == [(1, rows[1][4], "a", 4, rows[2][4], "b", 3 * 3600 + 0.5), (1, rows[3][4], "b", 2, None, None, None)]
