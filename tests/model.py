@@ -27,7 +27,8 @@ def lifetimes(readings: list[dict], heartbeats: list[dict]) -> list[tuple[list[d
     current: list[dict] = []
     for row, following in pairwise([*rows, None]):
         current.append(row)
-        noticed = next((at for at, _, timeout in beats if at - millis(row) > timeout), None)
+        seen = millis(row)
+        noticed = next((at for at, _, timeout in beats if at - seen > timeout), None)
         silent = noticed is not None and (following is None or noticed < millis(following))
         if silent or following is None:
             found.append((current, noticed if silent else None))
