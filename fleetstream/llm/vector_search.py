@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,22 @@ def cover_tree(vectors: np.ndarray) -> CoverNode:
     return root
 
 
+def _search_large(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The same as ``search_block`` where scores are too large for floating point: whole numbers of any size.
+
+    Scores that don't fit into 64 bits are ranked as they are and given as the nearest number that does.
+    """
+    whole = [[int(x) for x in row] for row in data]
+    limit, found = np.iinfo(np.int64), []
+    for query_id, query in zip(query_ids.tolist(), queries):
+        query = [int(x) for x in query]
+        scores = sorted((-sum(map(mul, query, row)), i) for i, row in zip(ids.tolist(), whole) if i != query_id)
+        found += [(query_id, i, min(max(-score, limit.min), limit.max)) for score, i in scores[:k]]
+    columns = np.array(found, np.int64).reshape(-1, 3).T
+    return columns[0], columns[1], columns[2], len(queries) * len(data)
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Top ``k`` of one block of data for each query: query ids, ids, scores, and how many scores were computed.
@@ -64,8 +81,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, da
     order = np.argsort(ids, kind="stable")
     ids, data = ids[order], data[order]
     places = 1 << int(len(ids)).bit_length()
-    if np.abs(queries).max() * np.abs(data).max() * data.shape[1] * places >= 2**62:
-        raise ValueError("vector components are too large for exact scores")
+    if np.abs(queries).max() * np.abs(data).max() * data.shape[1] * places >= 2**53:
+        return _search_large(query_ids, queries, ids, data, k)
     # One number ranks by score, then by id; rows are in the order of their ids.
     none = np.iinfo(np.int64).min
     best = np.full((len(queries), k), none)

@@ -28,3 +28,11 @@ def test_clustered_vectors_are_mostly_left_out():
     *found, computed = search_block(ids[:200], vectors[:200], ids, vectors, 10)
     assert computed < 0.4 * 200 * 2000
     assert {(q, i, s) for q, i, s in zip(*found)} == {(q, i, s) for q, _, i, s in _expected(ids, vectors, range(200), 10)}
+
+
+def test_scores_of_any_size_are_ranked(spark):
+    """Large components, also where scores differ by less than floating point can tell."""
+    rows = [(0, [2.0**40, 3.0]), (1, [2.0**20, 1.0]), (2, [2.0**20, 2.0]), (3, [2.0**20, 2.0]), (4, [-2.0**60, 0.0]), (5, [1.0, 0.0])]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", k=4)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [
+        (0, 1, 2, 2**60 + 6), (0, 2, 3, 2**60 + 6), (0, 3, 1, 2**60 + 3), (0, 4, 5, 2**40)]
