@@ -3,16 +3,20 @@
 ``spark.dataSource.register(WarcSource)`` makes the format ``warc`` readable and
 writable. Every record is two gzip members, its header lines and its block, each with
 the "sl" extra field that gives its packed length. So a reader takes in the header lines
-and steps over blocks that nobody asked for without unpacking them.
+and steps over blocks that nobody asked for without unpacking them. Archives of other writers,
+packed or plain, are read from start to end.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -62,15 +66,45 @@ def _next_member(file, wanted: bool = True) -> bytes | None:
     head = file.read(_GZIP.size)
     if not head:
         return None
-    magic, *_, field, _, size, _ = _GZIP.unpack(head)
-    if magic != b"\x1f\x8b\x08\x04" or field != b"sl":
-        raise ValueError("not an archive with the lengths of its members")
+    size = _GZIP.unpack(head)[-2]
     if not wanted:
         file.seek(size - _GZIP.size, 1)
         return b""
     return zlib.decompress(file.read(size - _GZIP.size)[:-8], -15)
 
 
+def _header_lines(head: bytes) -> dict[str, str]:
+    """Header lines by lower-case name."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").splitlines())
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+
+
+def _own_records(file) -> Iterator[tuple[dict[str, str], Callable[[bool], bytes]]]:
+    """Header lines of each record, and a function that must be called to take in or step over its block."""
+    while (head := _next_member(file)) is not None:
+        yield _header_lines(head), lambda wanted: (_next_member(file, wanted) or b"")[:-4]
+
+
+def _other_records(file) -> Iterator[tuple[dict[str, str], Callable[[bool], bytes]]]:
+    """The same for an archive in plain text or whole gzip members."""
+    while line := file.readline():
+        if not line.strip():  # between records
+            continue
+        head = b""
+        while (line := file.readline()).strip():
+            head += line
+        lines = _header_lines(head)
+        yield lines, lambda wanted, size=int(lines["content-length"]): file.read(size)
+
+
+def _records(file) -> Iterator[tuple[dict[str, str], Callable[[bool], bytes]]]:
+    start = file.read(_GZIP.size)
+    file.seek(0)
+    if start[:4] == b"\x1f\x8b\x08\x04" and start[12:14] == b"sl":
+        return _own_records(file)
+    return _other_records(gzip.open(file) if start[:2] == b"\x1f\x8b" else io.BufferedReader(file))
+
+
 @dataclass
 class WrittenFiles(WriterCommitMessage):
     paths: list[str]
@@ -124,7 +158,8 @@ def _record(row: dict) -> bytes:
     lines = [f"{name}: {' '.join(row[c].split())}" for c, name in HEADERS.items() if row[c] is not None]
     if row["record_type"] == "revisit":
         lines.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
-    lines += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
+    lines += [f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
+              "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return _pack("\r\n".join(["WARC/1.1", *lines, "", ""]).encode()) + _pack(block + b"\r\n\r\n")
 
 
@@ -139,7 +174,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         store, root = fs.FileSystem.from_uri(self.path)
         found = store.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
-        return [ArchiveFile(f.path) for f in found if f.is_file and f.path.endswith(SUFFIX)] or [ArchiveFile("")]
+        return [ArchiveFile(f.path) for f in found if f.is_file and f.path.endswith((SUFFIX, ".warc"))] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -148,16 +183,19 @@ class WarcReader(DataSourceReader):
         rows: list[dict] = []
         held = 0
         with store.open_input_file(partition.path) as file:
-            while (head := _next_member(file)) is not None:
-                lines = dict(line.split(": ", 1) for line in head.decode().split("\r\n") if ": " in line)
-                row: dict = {c: lines.get(name) for c, name in HEADERS.items()}
+            for lines, take in _records(file):
+                row: dict = {c: lines.get(name.lower()) for c, name in HEADERS.items()}
                 wanted = all(row[c] in values for c, values in self.allowed.items())
-                block = _next_member(file, wanted and any(c.startswith("payload") and c not in row for c in self.columns))
+                payload_wanted = wanted and any(c.startswith("payload") and c not in row for c in self.columns)
+                block = take(payload_wanted)
                 if not wanted:
                     continue
-                if block:
-                    http, _, payload = block[:-4].partition(b"\r\n\r\n")
-                    row["payload_length"] = int(http.rpartition(b"Content-Length: ")[2])
+                if payload_wanted:
+                    http, payload = b"", block
+                    if lines.get("content-type", "").startswith("application/http"):
+                        http, _, payload = block.partition(b"\r\n\r\n")
+                    length = _header_lines(http).get("content-length", "")
+                    row["payload_length"] = int(length) if length.isdigit() else len(payload)
                     row["payload"] = None if row["record_type"] == "revisit" else payload
                 rows.append({c: row.get(c) for c in self.columns})
                 held += len(block or b"") + 200

@@ -38,3 +38,24 @@ def test_only_what_is_asked_for_is_read(spark, tmp_path):
         assert {r.record_id for r in revisits.collect()} == {"<urn:page:4>", "<urn:page:5>"}
     finally:
         spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up archives: plain text, one gzip member per record, and header names in another case."""
+    page = b"HTTP/1.1 200 OK\r\ncontent-length: 5\r\n\r\nhel\r\n"
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: 4\r\n\r\nx: y\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type: response\r\nwarc-record-id: <urn:b>\r\nContent-Type: application/http; msgtype=response\r\n"
+        b"WARC-Target-URI: http://b.example/\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(page), page)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    expected = [("<urn:a>", "warcinfo", 4, b"x: y")] * 2 + [("<urn:b>", "response", 5, b"hel\r\n")] * 2
+    found = read_archives(spark, f"file://{tmp_path}").orderBy("record_id").collect()
+    assert [(r.record_id, r.record_type, r.payload_length, bytes(r.payload)) for r in found] == expected
+
+
+def test_records_have_all_lines_that_the_format_asks_for(spark, tmp_path):
+    archive_pages(spark.createDataFrame(PAGES[:3], "page_id long, url string, html string"), f"file://{tmp_path}/a")
+    for name in os.listdir(tmp_path / "a"):
+        head = gzip.open(tmp_path / "a" / name).read().partition(b"\r\n\r\n")[0].decode()
+        assert all(f"\r\n{line}: " in head for line in ("WARC-Record-ID", "WARC-Type", "WARC-Date", "Content-Length"))
