@@ -4,7 +4,7 @@ from fleetstream.operators import lifecycle as LC
 from fleetstream.plans import city, fleet
 
 FORBIDDEN_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow")
 
 
 def _plan(df):
@@ -31,7 +31,7 @@ def test_incident_pairs_use_an_equi_join(spark, small):
 
 
 def test_only_the_spectrum_runs_python(spark, small):
-    assert "FlatMapGroupsInPandas" in _plan(city.death_spectrum(spark, small))
+    assert _plan(city.death_spectrum(spark, small)).count("FlatMapGroupsInArrow") >= 3  # one for each step
     for q in (city.service_deficits, city.building_health, fleet.daily_state_grid, fleet.response_times):
         assert not any(node in _plan(q(spark, small)) for node in PYTHON_NODES)
 
