@@ -20,20 +20,21 @@ The rules are those of the streaming tracker, restated over whole tables:
   ambulances or truncated position differ from the previous reading are
   emitted; a tombstone emits a zeroed version under the same id.
 
-Every ordered step runs through :mod:`fleetstream.operators.sequence`, so a
-key with a huge share of the rows is still spread over many tasks.
+Readings are shuffled once, by key and chunk of time, and written twice in that
+layout: in order, and with their trips. What a chunk needs from others comes from a summary
+with one row per chunk, so a key with a huge share of the rows is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstream.functions.columns import entity_id, iso_instant, trunc_toward_zero
 from fleetstream.session import cut_lineage
 from fleetstream.functions.names import RETURNING_STATES
-from fleetstream.operators.sequence import (CHUNK, chunk_of, partition_by_chunk, with_neighbors,
-                                            with_previous, with_running)
+from fleetstream.operators.sequence import (CHUNK, chunk_of, partition_by_chunk, with_previous, with_running,
+                                            write_by_chunk)
 
 #: Default time chunk for per-key scans. One hour keeps the busiest key's
 #: chunks small while the per-chunk summary stays far smaller than the data.
@@ -44,15 +45,6 @@ _HOUR_MS = 3_600_000
 _ORDER = ["_ts", "seq"]
 
 
-def _prepare(readings: DataFrame, key: str, chunk_seconds: int) -> DataFrame:
-    """Order columns, chunk, partition by (key, chunk) and drop repeated deliveries."""
-    df = (readings.withColumn("_ts", F.unix_micros("ts"))
-          .withColumn("_ms", F.unix_millis("ts"))
-          .withColumn(CHUNK, chunk_of(F.col("_ms"), chunk_seconds)))
-    staged = partition_by_chunk(df, [key]).dropDuplicates([key, CHUNK, "seq"])
-    return cut_lineage(staged, "staged-readings")
-
-
 def expiry_steps(heartbeats: DataFrame) -> DataFrame:
     """Intervals ``[lo, hi)`` of reading times (ms) and the heartbeat that expires them.
 
@@ -65,6 +57,7 @@ def expiry_steps(heartbeats: DataFrame) -> DataFrame:
           .withColumn("_cut", F.col("hb_ms").cast("double") - F.col("timeout_ms"))
           .withColumn(CHUNK, F.floor(F.col("hb_ms") / F.lit(_DAY_MS)).cast("long")))
     order = ["hb_ms", "seq"]
+    hb = cut_lineage(hb, "heartbeats")  # each scan goes over them twice
     hb = with_running(hb, [], order, [("_runmax", "max", F.col("_cut"), True)])
     hb = with_previous(hb, [], order, ["_runmax"], "_prev")
     steps = (hb.filter(F.col("_prev").isNull() | (F.col("_runmax") > F.col("_prev._runmax")))
@@ -90,36 +83,92 @@ def _attach_expiry(df: DataFrame, steps: DataFrame) -> DataFrame:
     return probe.join(exploded, cond, "left").drop("_rb", "_eb", "lo", "hi")
 
 
-def mark_staleness(readings: DataFrame, heartbeats: DataFrame, key: str,
-                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, prev_cols=()) -> DataFrame:
-    """Readings with ``_expires`` (a tombstone follows this reading), ``_hb_ms`` and ``lifetime``.
+def _in_chunk(key: str):
+    """Orders the readings of one key within a chunk: all of them, those up to a reading, those before it."""
+    whole = Window.partitionBy(key, CHUNK).orderBy(*_ORDER)
+    first = Window.unboundedPreceding
+    return whole, whole.rowsBetween(first, 0), whole.rowsBetween(first, -1)
 
-    ``readings`` needs ``key``, ``seq`` and ``ts``; ``heartbeats`` needs
-    ``seq``, ``ts`` and ``timeout_ms``. ``prev_cols`` are also copied from
-    the key's previous reading into struct ``_prev`` in the same scan.
-    Adds ``_pos``, the order position, and, when ``prev_cols`` is given,
-    running maxima that later steps use to tell lifetimes apart.
-    """
-    df = _prepare(readings, key, chunk_seconds)
-    df = df.withColumn("_pos", F.struct(F.col("_ts").alias("t"), F.col("seq").alias("s")))
-    df = with_neighbors(df, [key], _ORDER, prev_cols=[*prev_cols, "_pos"] if prev_cols else (),
-                        next_cols=["_ms"])
-    df = _attach_expiry(df, expiry_steps(heartbeats))
-    expires = F.col("_hb_ms").isNotNull() & (F.col("_next").isNull() | (F.col("_hb_ms") < F.col("_next._ms")))
-    df = df.withColumn("_expires", expires).drop("_next")
-    return cut_lineage(df, "staleness")
 
+def _order_readings(readings: DataFrame, heartbeats: DataFrame, key: str, chunk_seconds: int, prev_cols,
+                    opens: Column) -> DataFrame:
+    """Readings once per ``seq``, each with its neighbours in the chunk and the heartbeat that outlives it.
 
-def _with_lifetime(df: DataFrame, key: str, extra_specs=()) -> DataFrame:
-    specs = [("lifetime", "sum", F.col("_expires").cast("int"), False), *extra_specs]
-    df = with_running(df, [key], _ORDER, specs)
-    return cut_lineage(df.withColumn("lifetime", F.col("lifetime").cast("int")), "lifetimes")
+    The heartbeat depends only on the reading's own time, so it is looked up before the one
+    shuffle, whose layout the written table keeps.
+    """
+    df = (readings.withColumns({"_ts": F.unix_micros("ts"), "_ms": F.unix_millis("ts"), "_opens": opens})
+          .withColumn(CHUNK, chunk_of(F.col("_ms"), chunk_seconds))
+          .withColumn("_pos", F.struct(F.col("_ts").alias("t"), F.col("seq").alias("s"))))
+    df = partition_by_chunk(_attach_expiry(df, expiry_steps(heartbeats)), [key])
+    whole, _, _ = _in_chunk(key)
+    # Repeated deliveries stand next to each other.
+    df = df.withColumn("_copied", F.lag("seq").over(whole)).where("_copied IS NULL OR _copied != seq").drop("_copied")
+    df = df.withColumns({"_prev": F.lag(F.struct(*prev_cols, "_pos")).over(whole), "_next_ms": F.lead("_ms").over(whole)})
+    return write_by_chunk(df, [key], "ordered-readings")
+
+
+def _expires(next_ms: Column) -> Column:
+    return F.col("_hb_ms").isNotNull() & (next_ms.isNull() | (F.col("_hb_ms") < next_ms))
+
+
+def _carry_lifetimes(ordered: DataFrame, key: str, prev_cols) -> DataFrame:
+    """What each chunk needs to know of the chunks around it; one row per key and chunk."""
+    last = F.struct(*prev_cols, "_pos")
+    gone = F.when(F.col("_hb_ms") < F.col("_next_ms"), F.col("_pos"))  # null for the chunk's last reading
+    chunks = ordered.groupBy(key, CHUNK).agg(
+        F.max_by(last, "_pos").alias("_last"), F.max_by("_hb_ms", "_pos").alias("_hb_ms"), F.min("_ms").alias("_first_ms"),
+        F.count(gone).alias("_gone"), F.max(gone).alias("_gone_at"),
+        F.max(F.when(F.col("_opens"), F.col("_pos"))).alias("_opened_at"))
+    by_key = Window.partitionBy(key).orderBy(CHUNK)
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_after_ms", F.lead("_first_ms").over(by_key))
+    chunks = chunks.withColumn("_ends", _expires(F.col("_after_ms")))
+    gone_at = F.greatest("_gone_at", F.when(F.col("_ends"), F.col("_last._pos")))
+    return chunks.select(
+        key, CHUNK, "_after_ms", F.lag("_last").over(by_key).alias("_last_before"),
+        F.sum(F.col("_gone") + F.col("_ends").cast("int")).over(earlier).alias("_gone_before"),
+        F.max(gone_at).over(earlier).alias("_gone_at_before"), F.max("_opened_at").over(earlier).alias("_opened_at_before"))
 
 
 def mark_lifetimes(readings: DataFrame, heartbeats: DataFrame, key: str,
-                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """:func:`mark_staleness` plus each reading's ``lifetime``: its key's earlier tombstones."""
-    return _with_lifetime(mark_staleness(readings, heartbeats, key, chunk_seconds), key)
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, prev_cols=(), opens: Column | None = None) -> DataFrame:
+    """Readings with ``_expires`` (a tombstone follows), ``_hb_ms`` (its time) and ``lifetime``.
+
+    ``readings`` needs ``key``, ``seq`` and ``ts``; ``heartbeats`` needs ``seq``, ``ts`` and
+    ``timeout_ms``. ``lifetime`` counts the key's earlier tombstones. ``_pos`` is a reading's place in
+    the order, ``_prev`` holds ``prev_cols`` and ``_pos`` of the key's previous reading, and
+    ``_expired_before`` the place of the last one that expired. ``_open_upto`` and ``_open_before`` are the
+    places of the last reading for which ``opens`` holds, this one included or not.
+    """
+    ordered = _order_readings(readings, heartbeats, key, chunk_seconds, prev_cols, F.lit(False) if opens is None else opens)
+    df = ordered.join(_carry_lifetimes(ordered, key, prev_cols), [key, CHUNK], "left")
+    df = df.withColumns({"_prev": F.coalesce("_prev", "_last_before"),
+                         "_expires": _expires(F.coalesce("_next_ms", "_after_ms"))})
+    _, upto, before = _in_chunk(key)
+    expired, opened = F.when(F.col("_expires"), F.col("_pos")), F.when(F.col("_opens"), F.col("_pos"))
+    count = F.coalesce("_gone_before", F.lit(0)) + F.count(expired).over(before)
+    df = df.withColumns({
+        "lifetime": count.cast("int"),
+        "_expired_before": F.greatest("_gone_at_before", F.max(expired).over(before)),
+        "_open_upto": F.greatest("_opened_at_before", F.max(opened).over(upto)),
+        "_open_before": F.greatest("_opened_at_before", F.max(opened).over(before))})
+    return df.drop("_opens", "_next_ms", "_after_ms", "_last_before", "_gone_before", "_gone_at_before", "_opened_at_before")
+
+
+def _with_last(df: DataFrame, key: str, values: dict[str, Column], name: str) -> DataFrame:
+    """Write ``df`` with the last non-null of each value: up to a reading, and (``_prev_`` in front) before it."""
+    _, upto, before = _in_chunk(key)
+    df = df.withColumns({c: F.last(v, True).over(upto) for c, v in values.items()}
+                        | {f"_prev_{c}": F.last(v, True).over(before) for c, v in values.items()})
+    df = write_by_chunk(df, [key], name)
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(key, CHUNK).agg(F.max_by(F.struct(*values), "_pos").alias("_last"))
+    carried = cut_lineage(chunks.select(key, CHUNK, *[
+        F.last(f"_last.{c}", True).over(earlier).alias(f"_carried_{c}") for c in values]), f"{name}-carried")
+    df = df.join(carried, [key, CHUNK], "left")
+    return df.withColumns({p + c: F.coalesce(p + c, f"_carried_{c}") for c in values for p in ("", "_prev_")}).drop(
+        *[f"_carried_{c}" for c in values])
 
 
 def tombstones_of(marked: DataFrame, key: str) -> DataFrame:
@@ -139,8 +188,8 @@ def _terminal(state: Column, arriving: Column) -> Column:
     return F.when(state.isin(*RETURNING_STATES) & arriving, F.lit("DESTROYED")).otherwise(F.lit("STALE"))
 
 
-def _trip_id(start_ms: Column, patient: Column) -> Column:
-    return F.concat(iso_instant(F.timestamp_millis(start_ms)), F.lit("-"), patient.cast("string"))
+def _trip_id(start: Column, patient: Column) -> Column:
+    return F.concat(iso_instant(F.timestamp_millis(F.unix_millis(start))), F.lit("-"), patient.cast("string"))
 
 
 def track_trips(readings: DataFrame, heartbeats: DataFrame,
@@ -153,26 +202,18 @@ def track_trips(readings: DataFrame, heartbeats: DataFrame,
     the trip summaries are projections of this frame.
     """
     key = "unit_id"
-    df = mark_staleness(readings, heartbeats, key, chunk_seconds,
-                        prev_cols=["state", "arriving", "x", "z"])
     single = F.when(F.size("patients") == 1, F.col("patients")[0].cast("long"))
-    df = df.withColumn("_single", single)
-    pos = F.col("_pos")
-    single_pos = F.when(F.col("_single").isNotNull(), pos)
-    df = _with_lifetime(df, key, [
-        ("_single_upto", "max", single_pos, True),
-        ("_single_before", "max", single_pos, False),
-        ("_expired_before", "max", F.when(F.col("_expires"), pos), False),
-    ])
+    df = mark_lifetimes(readings.withColumn("_single", single), heartbeats, key, chunk_seconds,
+                        ["state", "arriving", "x", "z"], F.col("_single").isNotNull())
     # A reading is kept when a single-patient reading of its lifetime came at or
     # before it; the lifetime starts after the last expiring reading before it.
     after_expiry = F.col("_expired_before").isNull()
-    df = df.withColumn("_kept", F.col("_single_upto").isNotNull()
-                       & (after_expiry | (F.col("_single_upto") > F.col("_expired_before"))))
+    df = df.withColumn("_kept", F.col("_open_upto").isNotNull()
+                       & (after_expiry | (F.col("_open_upto") > F.col("_expired_before"))))
     prev_expired = F.col("_prev").isNotNull() & (F.col("_expired_before") == F.col("_prev._pos"))
     prev_same = (F.col("_prev").isNotNull() & ~F.coalesce(prev_expired, F.lit(False))
-                 & F.col("_single_before").isNotNull()
-                 & (after_expiry | (F.col("_single_before") > F.col("_expired_before"))))
+                 & F.col("_open_before").isNotNull()
+                 & (after_expiry | (F.col("_open_before") > F.col("_expired_before"))))
     kept = F.col("_kept")
     df = (df.withColumn("_prev_same", prev_same)
           .withColumn("_is_first", kept & ~F.col("_prev_same"))
@@ -181,17 +222,10 @@ def track_trips(readings: DataFrame, heartbeats: DataFrame,
     df = df.withColumn("_is_start", F.col("_is_first") | F.col("_is_restart"))
     df = df.withColumn("_is_change", kept & F.col("_prev_same") & ~F.col("_is_restart")
                        & (F.col("state") != F.col("_prev.state")))
-    start_patient = F.when(F.col("_is_start"), F.col("_single"))
-    start_ms = F.when(F.col("_is_start"), F.col("_ms"))
-    df = with_running(df, [key], _ORDER, [
-        ("trip_patient", "last", start_patient, True),
-        ("_prev_trip_patient", "last", start_patient, False),
-        ("trip_start_ms", "last", start_ms, True),
-        ("_prev_trip_start_ms", "last", start_ms, False),
-        ("track_time", "last", F.when(F.col("_is_start"), F.col("ts")), True),
-    ])
-    df = df.withColumn("trip_id", F.when(kept, _trip_id(F.col("trip_start_ms"), F.col("trip_patient"))))
-    return cut_lineage(df, "trips")
+    df = _with_last(df.drop("_expired_before", "_open_upto", "_open_before"), key, {
+        "trip_patient": F.when(F.col("_is_start"), F.col("_single")),
+        "track_time": F.when(F.col("_is_start"), F.col("ts"))}, "trips")
+    return df.withColumn("trip_id", F.when(kept, _trip_id(F.col("track_time"), F.col("trip_patient"))))
 
 
 SEGMENT_COLUMNS = ["unit_id", "seq", "ord", "time", "trip_id", "patient", "state"]
@@ -206,7 +240,7 @@ def segments_of(tracked: DataFrame) -> DataFrame:
                         patient.alias("patient"), state.alias("state"))
 
     restart_end = F.when(F.col("_is_restart"), seg(
-        0, seg_time, _trip_id(F.col("_prev_trip_start_ms"), F.col("_prev_trip_patient")),
+        0, seg_time, _trip_id(F.col("_prev_track_time"), F.col("_prev_trip_patient")),
         F.col("_prev_trip_patient"), _terminal(F.col("_prev.state"), F.col("_prev.arriving"))))
     step = F.when(F.col("_is_start") | F.col("_is_change"), seg(
         1, seg_time, F.col("trip_id"), F.col("trip_patient"), F.col("state")))
@@ -250,14 +284,13 @@ def facility_changes(facilities: DataFrame, heartbeats: DataFrame,
     key = "facility_id"
     df = (facilities.withColumn("_tx", trunc_toward_zero(F.col("x")))
           .withColumn("_tz", trunc_toward_zero(F.col("z"))))
-    df = mark_staleness(df, heartbeats, key, chunk_seconds, prev_cols=["ambulances", "_tx", "_tz"])
+    df = mark_lifetimes(df, heartbeats, key, chunk_seconds, ["ambulances", "_tx", "_tz"])
     prev_expired = F.col("_prev").isNotNull() & (F.col("_expired_before") == F.col("_prev._pos"))
-    df = _with_lifetime(df, key, [("_expired_before", "max", F.when(F.col("_expires"), F.col("_pos")), False)])
     first = F.col("_prev").isNull() | F.coalesce(prev_expired, F.lit(False))
     changed = (first | (F.col("ambulances") != F.col("_prev.ambulances"))
                | (F.col("_tx") != F.col("_prev._tx")) | (F.col("_tz") != F.col("_prev._tz")))
     df = df.withColumn("_first", first).withColumn("_changed", changed)
-    df = with_running(df, [key], _ORDER, [("_track_ts", "last", F.when(F.col("_first"), F.col("ts")), True)])
+    df = _with_last(df, key, {"_track_ts": F.when(F.col("_first"), F.col("ts"))}, "hospital-readings")
     ident = entity_id(F.col("_track_ts"), F.col(key))
 
     def version(stale, ts, amb, x, y):

@@ -16,9 +16,13 @@ time is.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.session import scratch_path
+
 CHUNK = "_chunk"
 
 
@@ -32,6 +36,22 @@ def partition_by_chunk(df: DataFrame, keys) -> DataFrame:
     return df.repartition(*keys, CHUNK)
 
 
+def write_by_chunk(df: DataFrame, keys, name: str) -> DataFrame:
+    """Write rows below the checkpoint root in buckets of (keys, chunk), and read them back.
+
+    Scans and joins by (keys, chunk) of the result need no shuffle. Spark knows the buckets of
+    tables alone, so the files are a table for as long as it takes to read its description.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = os.path.basename(path).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys, CHUNK).option("path", path).saveAsTable(table)
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # forgets the name and leaves the files
+    return written
+
+
 def _local_window(keys, order):
     return Window.partitionBy(*keys, CHUNK).orderBy(*order)
 

@@ -135,6 +135,11 @@ def _first_reason(checks) -> Column:
     return out
 
 
+def _judge(df: DataFrame, reason: Column) -> DataFrame:
+    """Add ``_reason``, in a generator for the same purpose: filters on it stay above all the checks."""
+    return df.select("*", F.explode(F.array(reason)).alias("_reason"))
+
+
 def _split(classified: DataFrame, table: str, columns, dedupe: bool) -> Ingested:
     accepted = classified.filter(F.col("_reason").isNull()).select(*columns)
     rejects = classified.filter(F.col("_reason").isNotNull()).select(
@@ -185,7 +190,7 @@ def _strict(raw: DataFrame, table: str, fields, out_columns, state_field: str |
         ("bad_type", ~type_ok),
         ("missing_field", ts_missing),
     ])
-    classified = df.withColumns(cols).withColumn("_reason", reason)
+    classified = _judge(df.withColumns(cols), reason)
     return _split(classified, table, out_columns, dedupe)
 
 
@@ -311,7 +316,7 @@ def ingest_transfers(raw: DataFrame, dedupe: bool = True) -> Ingested:
            field("PositionNorthward", "int").alias("z"), code.alias("reason_code"),
            reason_label(code).alias("reason"), field("Building", "int").alias("building"),
            field("Vehicle", "int").alias("vehicle"), field("Citizen", "bigint").alias("citizen")]
-    classified = df.withColumn("_reason", reason)
+    classified = _judge(df, reason)
     return _split(classified, "transfer_feed", out, dedupe)
 
 
@@ -340,7 +345,7 @@ def ingest_vehicles(raw: DataFrame, dedupe: bool = True) -> Ingested:
            F.coalesce(field("TransferSize", "int"), F.lit(0)).alias("capacity"),
            vehicle_categories(F.coalesce(category, F.lit(0))).alias("categories"),
            vehicle_flags(F.coalesce(flags, F.lit(0))).alias("flags")]
-    classified = df.withColumn("_reason", reason)
+    classified = _judge(df, reason)
     return _split(classified, "vehicle_feed", out, dedupe)
 
 
@@ -366,7 +371,7 @@ def ingest_city_metrics(raw: DataFrame, dedupe: bool = True) -> Ingested:
     deaths, t = _count_value("Deaths")
     reason = reason.when(~_present(t), F.lit("missing_field")).when(deaths.isNull(), F.lit("bad_type"))
     out = [F.col("msg_offset").alias("seq"), ts.alias("ts"), deaths.alias("deaths")]
-    classified = df.withColumn("_reason", reason)
+    classified = _judge(df, reason)
     return _split(classified, "city_feed", out, dedupe)
 
 

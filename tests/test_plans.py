@@ -1,5 +1,7 @@
 """Physical plan checks: no quadratic joins, no row-at-a-time Python."""
 
+from pyspark.sql import functions as F
+
 from fleetstream.operators import lifecycle as LC
 from fleetstream.plans import city, fleet
 
@@ -14,16 +16,29 @@ def _plan(df):
 def test_trip_plans_have_no_nested_loops_or_python(spark, small):
     r = fleet.readings(spark, small, dedupe=False)
     h = fleet.heartbeats(spark, small)
-    marked = LC.mark_staleness(r, h, "unit_id")
-    from pyspark.sql import functions as F
-    staged = LC._prepare(r, "unit_id", 3600)
-    plans = [_plan(LC._attach_expiry(staged.withColumn("_pos", F.col("seq")), LC.expiry_steps(h))),
-             _plan(LC.segments_of(LC.track_trips(r, h))), _plan(marked)]
+    timed = r.withColumn("_ms", F.unix_millis("ts"))
+    plans = [_plan(LC._attach_expiry(timed, LC.expiry_steps(h))), _plan(LC.segments_of(LC.track_trips(r, h))),
+             _plan(LC.mark_lifetimes(r, h, "unit_id"))]
     for plan in plans:
         assert not any(node in plan for node in FORBIDDEN_JOINS)
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_written_readings_are_scanned_by_chunk_without_a_shuffle(spark, small):
+    r = fleet.readings(spark, small, dedupe=False)
+    h = fleet.heartbeats(spark, small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = LC.mark_lifetimes(r, h, "unit_id")
+        found = _plan(marked)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the summary with one row per chunk moves: to its key, and back to its chunk.
+    assert found.count("Exchange hashpartitioning") == 2
+    assert found.count("Bucketed: true") == 2
+    assert not spark.catalog.listTables()
+
+
 def test_incident_pairs_use_an_equi_join(spark, small):
     plan = _plan(fleet.incident_segment_pairs(spark, small))
     assert not any(node in plan for node in FORBIDDEN_JOINS)
