@@ -123,3 +123,25 @@ def building_health(buildings: DataFrame, households: DataFrame, citizens: DataF
     return (existing.join(counts, "building_id", "left")
             .select("building_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                      for c in ["residents", "sick", "dead"]]))
+
+
+def abandonment_factors(buildings: DataFrame, transfers: DataFrame, deficits: DataFrame) -> DataFrame:
+    """How much more often buildings now gone had each trouble than standing ones, per service.
+
+    A building stands while bit 0 of its flags is set. Its troubles are the reasons of its transfer
+    offers, except NONE, and the kinds of its garbage deficits; each counts once per building, so repeated
+    offers change nothing. ``lift`` is the share of gone buildings with the trouble over that of
+    standing ones, null where either has no buildings or no standing one had it.
+    """
+    had = (transfers.where(F.col("reason") != "NONE").select("building", F.col("reason").alias("trouble"))
+           .unionByName(deficits.select("building", F.col("kind").alias("trouble"))).distinct())
+    stands = F.col("flags").bitwiseAND(F.lit(1)) == 1
+    marked = buildings.select("building_id", "service", stands.alias("stands"))
+    # Services are few, so the counts of either side are small.
+    totals = marked.groupBy(F.col("service").alias("of")).agg(F.count_if(~F.col("stands")).alias("gone"),
+                                                              F.count_if("stands").alias("standing"))
+    cases = marked.join(had, F.col("building_id") == F.col("building").cast("long")).groupBy("service", "trouble").agg(
+        F.count_if(~F.col("stands")).alias("gone_with"), F.count_if("stands").alias("standing_with"))
+    lift = F.try_divide(F.try_divide("gone_with", "gone"), F.try_divide("standing_with", "standing"))
+    return cases.join(totals, F.col("service").eqNullSafe(F.col("of"))).select(
+        "service", "trouble", "gone", "standing", "gone_with", "standing_with", lift.alias("lift"))

@@ -162,3 +162,11 @@ def pileup_knock_on(spark: SparkSession, root: str) -> DataFrame:
     pairs = SV.correlate_requests(SV.garbage_requests(offers), vehicles(spark, root))
     pileups = SV.service_deficits(pairs).join(offers.select("seq", "ts"), "seq")
     return follow_pileups(pileups, offers)
+
+
+def abandonment_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Which calls and garbage pileups go with buildings being abandoned, per service."""
+    offers = cut_lineage(transfers(spark, root).select("seq", "ts", "building", "amount", "priority", "active",
+                                                       "reason_code", "reason"), "transfers")
+    deficits = SV.service_deficits(SV.correlate_requests(SV.garbage_requests(offers), vehicles(spark, root)))
+    return SV.abandonment_factors(read_table(spark, root, "buildings"), offers, deficits)

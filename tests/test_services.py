@@ -54,3 +54,31 @@ def test_vehicle_publish_round_trip(spark, small):
     assert back.filter("source is null or target is null or categories is null").count() == 0
     sent = city.vehicle_readings_from_samples(spark, small).select("vehicle_id", "ts", "speed", "x", "z")
     assert {tuple(r) for r in back.select(sent.columns).collect()} <= {tuple(r) for r in sent.collect()}
+
+
+def test_abandonment_factors(spark):
+    buildings = spark.createDataFrame([(1, "office", 0), (2, "office", 2), (3, "office", 1), (4, "office", 3),
+                                       (70000, None, 0), (6, "police", 1)], "building_id long, service string, flags long")
+    offers = spark.createDataFrame([(1, "SICK"), (1, "SICK"), (2, "SICK"), (3, "SICK"), (3, "NONE"), (None, "SICK"), (99, "SICK"),
+                                    (70000, "DEAD"), (4464, "DEAD"), (6, None)], "building int, reason string")
+    deficits = spark.createDataFrame([(1, "late"), (1, "late"), (6, "unfulfilled")], "building int, kind string")
+    rows = [tuple(r) for r in SV.abandonment_factors(buildings, offers, deficits).collect()]
+    assert sorted(rows, key=str) == sorted([
+        ("office", "SICK", 2, 2, 2, 1, 2.0), ("office", "late", 2, 2, 1, 0, None),
+        (None, "DEAD", 1, 0, 1, 0, None), ("police", "unfulfilled", 0, 1, 0, 1, None)], key=str)
+
+
+def test_abandonment_factors_equal_a_plain_count(spark, small):
+    got = {(r.service, r.trouble): tuple(r)[2:6] for r in city.abandonment_factors(spark, small).collect()}
+    had = {(r.building, r.reason) for r in city.transfers(spark, small).select("building", "reason").collect() if r.reason != "NONE"}
+    had |= {(r.building, r.kind) for r in city.service_deficits(spark, small).select("building", "kind").collect()}
+    known = {r.building_id: r for r in spark.read.parquet(f"{small}/buildings.parquet").collect()}
+    expected = {}
+    for building, trouble in had:
+        if building in known and trouble is not None:
+            place = known[building]
+            counts = expected.setdefault((place.service, trouble), [0, 0])
+            counts[place.flags & 1] += 1
+    totals = {s: [sum(b.service == s and b.flags & 1 == f for b in known.values()) for f in (0, 1)]
+              for s in {b.service for b in known.values()}}
+    assert got and got == {k: (*totals[k[0]], *v) for k, v in expected.items()}
