@@ -50,10 +50,10 @@ def incident_case_history(incidents: DataFrame, trips: DataFrame, segments: Data
         "trip_id", "start_time", "scene_time", "end_time", "outcome")
 
 
-def _with_neighbours(versions: DataFrame) -> DataFrame:
+def _with_neighbours(versions: DataFrame, next_cols: list[str]) -> DataFrame:
     """Hospital versions with the one before and after of the same hospital, null where there is none."""
     chunked = cut_lineage(versions.withColumn(CHUNK, chunk_of(F.unix_millis("ts"), 30 * 86_400)), "hospital-versions")
-    return with_neighbors(chunked, ["facility_id"], ["ts", "seq", "is_stale"], ["ambulances"], ["ts", "id"])
+    return with_neighbors(chunked, ["facility_id"], ["ts", "seq", "is_stale"], ["ambulances"], next_cols)
 
 
 def open_spells(versions: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def open_spells(versions: DataFrame) -> DataFrame:
     ambulances are closed.
     """
     since, until = F.col("ts"), F.col("_next.ts")
-    return _with_neighbours(versions).where(
+    return _with_neighbours(versions, ["ts"]).where(
         ~F.col("is_stale") & (F.col("ambulances") > 0) & (until.isNull() | (until > since))).select(
         "facility_id", "ambulances", "x", "y", since.alias("since"), until.alias("until"))
 
@@ -71,7 +71,7 @@ def open_spells(versions: DataFrame) -> DataFrame:
 def hospital_outages(versions: DataFrame) -> DataFrame:
     """Each time a hospital went silent: what was lost, and when it came back (null if it never did)."""
     seconds = (F.unix_micros("_next.ts") - F.unix_micros("ts")) / 1e6
-    return _with_neighbours(versions).where("is_stale").select(
+    return _with_neighbours(versions, ["ts", "id"]).where("is_stale").select(
         "facility_id", F.col("ts").alias("silent_at"), F.col("id").alias("old_id"),
         F.col("_prev.ambulances").alias("ambulances_lost"), F.col("_next.ts").alias("returned_at"),
         F.col("_next.id").alias("new_id"), seconds.alias("seconds"))
