@@ -24,6 +24,13 @@ def test_trip_plans_have_no_nested_loops_or_python(spark, small):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_each_message_is_parsed_once_and_kept_once(spark, small):
+    read = fleet.unit_input(spark, small)
+    assert _plan(read.judged).count("parseJson") == 1
+    # The written table holds the rows, and the text of rejected messages alone.
+    assert set(read.judged.columns) == {*read.accepted.columns, "_rejected"}
+
+
 def test_written_readings_are_scanned_by_chunk_without_a_shuffle(spark, small):
     r = fleet.readings(spark, small, dedupe=False)
     h = fleet.heartbeats(spark, small)
