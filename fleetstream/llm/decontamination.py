@@ -107,10 +107,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     hits = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.explode(_seeds(F.col(text), wanted)).alias("s"))
     hits = hits.select("doc_id", "s.seed", "s.at", F.col("s.around").alias("ours"))
-    pairs = hits.join(items, "seed").select("doc_id", "item_id", "at", best_passage("ours", "theirs").alias("p"))
-    return pairs.where(F.col("p.matched").isNotNull()).groupBy("doc_id", "item_id").agg(
+    # Dealt out before the comparison, so that no task holds a Python worker for seeds and one for passages.
+    pairs = hits.join(items, "seed").repartition("doc_id", "item_id").select(
+        "doc_id", "item_id", "at", best_passage("ours", "theirs").alias("p"))
+    return pairs.groupBy("doc_id", "item_id").agg(
         F.max("p.matched").alias("matched"), F.min(F.col("at") + F.col("p.first")).alias("first_word"),
-        F.max(F.col("at") + F.col("p.last")).alias("last_word"))
+        F.max(F.col("at") + F.col("p.last")).alias("last_word")).where(F.col("matched").isNotNull())
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

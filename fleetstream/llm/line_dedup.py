@@ -121,7 +121,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
     rows = docs.select(F.struct(*kept).alias("_row"), F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
-    left = rows.join(gone, F.col("_doc") == F.col("doc"), "left").select("_row", without("_text", "_gone").alias("_left"))
+    # In a generator, since a filter on what is left would otherwise have every text cut twice.
+    left = rows.join(gone, F.col("_doc") == F.col("doc"), "left").select(
+        "_row", F.explode(F.array(without("_text", "_gone"))).alias("_left"))
     columns = [F.col(f"_left.text").alias(text) if c == text else F.col(f"_row.`{c}`")
                for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return left.select(*columns, "_left.n_lines", "_left.n_dropped")

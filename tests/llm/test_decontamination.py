@@ -46,3 +46,11 @@ def test_passages_are_found_and_clean_texts_left_alone(spark):
     assert {r.doc_id: (r.first_word, r.matched) for r in got}[n] == (1, PASSAGE)
     assert benchmark_overlaps(documents(spark, []), items).count() == 0
     assert benchmark_overlaps(documents(spark), items.limit(0)).count() == 0
+
+
+def test_seeds_and_passages_are_found_in_separate_stages(spark):
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    plan = benchmark_overlaps(documents(spark), items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [_best_passage") == 1
+    between = plan[plan.index("ArrowEvalPython [_best_passage"):plan.index("ArrowEvalPython [seeds")]
+    assert "Exchange hashpartitioning(doc_id" in between

@@ -36,3 +36,8 @@ def test_runs_are_merged_by_level(spark):
         runs.add(spark.createDataFrame([(doc, b"common"), (doc, str(doc).encode())], "doc long, key binary"))
     assert [len(level) for level in runs.levels] == [0, 0, 1]
     assert [(bytes(r.key), r.n_docs, r.keeper) for r in runs.repeated().collect()] == [(b"common", 3, 9)]
+
+
+def test_a_filter_on_what_is_left_does_not_cut_texts_twice(spark):
+    left = drop_repeated_lines(documents(spark)).where("text RLIKE '[^ ]' AND n_lines > 1")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
