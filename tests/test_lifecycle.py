@@ -129,3 +129,13 @@ def test_tombstones_are_strictly_after_timeout(spark):
     frame = LC.track_trips(readings(spark, G1_READINGS), heartbeats(spark, [(90.01, 1000)]))
     assert rows_of(LC.tombstones_of(frame, "unit_id"), "unit_id") == [(2,)]
     assert LC.segments_of(frame).filter((F.col("unit_id") == 2) & (F.col("ord") == 2)).count() == 1
+
+
+def test_segments_take_no_columns_that_they_do_not_depend_on(spark):
+    r, h = readings(spark, G1_READINGS), heartbeats(spark, G1_BEATS)
+    cols = LC.SEGMENT_COLUMNS
+    narrow = r.select("seq", "unit_id", "ts", "state", "arriving", "patients")
+    expected = rows_of(LC.segments_of(LC.track_trips(r, h)), *cols)
+    assert expected and rows_of(LC.trip_segments(narrow, h), *cols) == expected
+    plan = LC.trip_segments(r, h)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f"{c}#" in plan for c in ("speed", "source", "target"))
