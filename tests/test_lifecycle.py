@@ -139,3 +139,21 @@ def test_segments_take_no_columns_that_they_do_not_depend_on(spark):
     assert expected and rows_of(LC.trip_segments(narrow, h), *cols) == expected
     plan = LC.trip_segments(r, h)._jdf.queryExecution().optimizedPlan().toString()
     assert not any(f"{c}#" in plan for c in ("speed", "source", "target"))
+
+
+def test_segments_write_only_readings_at_which_something_turns(spark):
+    steady = [(3, 5 * i, "WAIT", False, [4] if i >= 10 else []) for i in range(40)]
+    back = [(3, 500 + 5 * i, "WAIT", False, [4]) for i in range(10)]
+    r = readings(spark, G1_READINGS + steady + back)
+    h = heartbeats(spark, [*G1_BEATS, (400, 1000), (900, 1000)])
+    cols = LC.SEGMENT_COLUMNS
+    frame = LC.track_trips(r, h)
+    expected = rows_of(LC.segments_of(frame), *cols)
+    for seconds in (600, 86_400):
+        assert rows_of(LC.trip_segments(r, h, seconds), *cols) == expected
+    assert frame.where("unit_id = 3").count() == 50
+    # The first of all, of those with a patient and after the silence, and the last before each silence.
+    turns = LC.track_trips(r, h, turns_only=True).where("unit_id = 3")
+    assert [s for s, in rows_of(turns, "seq")] == [9, 19, 48, 49, 58]
+    tombs = ["unit_id", "lifetime", "ts", "last_seen"]
+    assert rows_of(LC.stale_tombstones(r, h), *tombs) == rows_of(LC.tombstones_of(frame, "unit_id"), *tombs)
